@@ -43,6 +43,8 @@ REGIME_WINDOWS = (50, 200)
 CROSS_FAST, CROSS_SLOW = 50, 200
 LAGS = (1, 2, 3, 5, 10)
 
+DECIMAL = "decimal(38,18)"   # exact type for summing prices
+
 # Indicator groups in feature-table order.
 GROUPS = [
     "price_change", "bar_ratios", "sma", "ema", "price_sma_ratio", "price_ema_ratio",
@@ -115,11 +117,18 @@ def _bar_cols() -> tuple[Column, Column, Column, Column, Column]:
     return F.col("close"), F.col("open"), F.col("high"), F.col("low"), F.col("volume")
 
 
-def _flat_mean(n: int, prev: bool = False) -> Column:
-    """Mean of the frame's closes; exactly the close when all of them are equal."""
-    tag = "p" if prev else ""
-    lo, hi = F.col(f"_min{tag}{n}"), F.col(f"_max{tag}{n}")
-    return F.when(lo == hi, lo).otherwise(F.col(f"_avg{tag}{n}"))
+def _exact_mean(col: Column, frame) -> Column:
+    """Mean of the frame's present values, exact in decimal and rounded once to double.
+
+    Prices are decimal quantities; summing them as doubles drifts in the last
+    bit, enough to flip a close-above-mean flag when the two are equal.  A
+    frame of equal values gives exactly that value.
+    """
+    return F.avg(col.cast(DECIMAL)).over(frame).cast("double")
+
+
+def _mean(n: int, prev: bool = False) -> Column:
+    return F.col(f"_avgp{n}" if prev else f"_avg{n}")
 
 
 def technical_features(bars: DataFrame, groups=None) -> DataFrame:
@@ -163,16 +172,14 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
     if "golden_cross" in need:
         mean_windows |= {CROSS_FAST, CROSS_SLOW}
     extrema_windows = set(EXTREMA_WINDOWS) if need & {"rolling_extrema", "price_position"} else set()
-    for n in sorted(mean_windows | extrema_windows):
+    for n in sorted(extrema_windows):
         w1[f"_min{n}"] = F.min(C).over(trailing(n))
         w1[f"_max{n}"] = F.max(C).over(trailing(n))
     for n in sorted(mean_windows):
-        w1[f"_avg{n}"] = F.avg(C).over(trailing(n))
+        w1[f"_avg{n}"] = _exact_mean(C, trailing(n))
     if "golden_cross" in need:
         for n in (CROSS_FAST, CROSS_SLOW):
-            w1[f"_avgp{n}"] = F.avg(C).over(previous_trailing(n))
-            w1[f"_minp{n}"] = F.min(C).over(previous_trailing(n))
-            w1[f"_maxp{n}"] = F.max(C).over(previous_trailing(n))
+            w1[f"_avgp{n}"] = _exact_mean(C, previous_trailing(n))
     if "bollinger" in need:
         w1["_sd"] = F.stddev_samp(C).over(trailing(BOLLINGER_WINDOW))
     if "trend_strength" in need:
@@ -257,13 +264,13 @@ def _group_exprs(group: str) -> dict[str, Column]:
         e["price_range"] = safe_div(H - L, C)
     elif group == "sma":
         for n in SMA_WINDOWS:
-            e[f"sma_{n}"] = _flat_mean(n)
+            e[f"sma_{n}"] = _mean(n)
     elif group == "ema":
         for n in EMA_SPANS:
             e[f"ema_{n}"] = F.col(f"_ema{n}")
     elif group == "price_sma_ratio":
         for n in SMA_WINDOWS:
-            e[f"price_sma_ratio_{n}"] = safe_div(C, _flat_mean(n))
+            e[f"price_sma_ratio_{n}"] = safe_div(C, _mean(n))
     elif group == "price_ema_ratio":
         for n in EMA_SPANS:
             e[f"price_ema_ratio_{n}"] = safe_div(C, F.col(f"_ema{n}"))
@@ -284,7 +291,8 @@ def _group_exprs(group: str) -> dict[str, Column]:
     elif group == "rsi":
         for n in RSI_PERIODS:
             g, d = F.col(f"_g{n}"), F.col(f"_l{n}")
-            e[f"rsi_{n}"] = safe_div(100.0 * g, g + d)
+            e[f"rsi_{n}"] = (F.when(d == 0, F.when(g > 0, F.lit(100.0)))
+                             .otherwise(safe_div(100.0 * g, g + d)))
     elif group == "macd":
         macd, signal = F.col("_macd"), F.col("_macd_signal")
         e["macd"] = macd
@@ -292,7 +300,7 @@ def _group_exprs(group: str) -> dict[str, Column]:
         e["macd_histogram"] = macd - signal
         e["macd_slope"] = macd - F.col("_macd_prev")
     elif group == "bollinger":
-        mean, sd = _flat_mean(BOLLINGER_WINDOW), F.col("_sd")
+        mean, sd = _mean(BOLLINGER_WINDOW), F.col("_sd")
         for k in BOLLINGER_WIDTHS:
             upper, lower = mean + k * sd, mean - k * sd
             e[f"bb_upper_{k}"] = upper
@@ -318,13 +326,13 @@ def _group_exprs(group: str) -> dict[str, Column]:
     elif group == "trend_strength":
         for n in TREND_WINDOWS:
             e[f"trend_strength_{n}"] = F.when(
-                F.col(f"_cnt{n}") == n, safe_div(F.col(f"_slope{n}"), _flat_mean(n)) * 100.0)
+                F.col(f"_cnt{n}") == n, safe_div(F.col(f"_slope{n}"), _mean(n)) * 100.0)
     elif group == "above_sma":
         for n in REGIME_WINDOWS:
-            e[f"above_sma_{n}"] = flag(C > _flat_mean(n))
+            e[f"above_sma_{n}"] = flag(C > _mean(n))
     elif group == "golden_cross":
-        fast, slow = _flat_mean(CROSS_FAST), _flat_mean(CROSS_SLOW)
-        fast_prev, slow_prev = _flat_mean(CROSS_FAST, True), _flat_mean(CROSS_SLOW, True)
+        fast, slow = _mean(CROSS_FAST), _mean(CROSS_SLOW)
+        fast_prev, slow_prev = _mean(CROSS_FAST, True), _mean(CROSS_SLOW, True)
         e["golden_cross"] = flag((fast > slow) & (fast_prev <= slow_prev))
     elif group == "calendar_features":
         day = F.col(DATE)

@@ -10,9 +10,9 @@ a plain running sum of x * b^-t overflows after a few thousand rows, so rows are
 cut into blocks of B rows.  Within a block a running sum of x * b^-j (j the
 position in the block) stays finite; the block before contributes its final
 sum times b^(j+1); blocks further back weigh under b^B, below 1e-20, and are
-dropped.  Each block size serves several spans at once: a group of spans shares
-a block when every span's truncation bound is met and the fastest-decaying
-span's b^-B cannot overflow.
+dropped.  B comes from a fixed ladder: the smallest size meeting the span's
+truncation bound, checked against overflow of b^-B.  Spans with the same B
+share one window pass.
 """
 
 from __future__ import annotations
@@ -40,15 +40,30 @@ def _max_block(span: int) -> int:
     return math.floor(OVERFLOW_DIGITS * math.log(10) / -math.log(decay(span))) + 1
 
 
+BLOCK_BASE = 1152          # block sizes are BLOCK_BASE * 4^k, so a span's block never
+                           # depends on which other spans are computed with it
+
+
+def block_size(span: int) -> int:
+    """The ladder size for a span: the base, grown until the span's truncation
+    bound is met, or shrunk while ``b^-B`` could overflow."""
+    need, limit = _min_block(span), _max_block(span)
+    size = BLOCK_BASE
+    while size < need:
+        size *= 4
+    while size > limit and size // 4 >= need:
+        size //= 4
+    if not need <= size <= limit:
+        raise ValueError(f"no block size fits span {span}")
+    return size
+
+
 def block_groups(spans) -> list[tuple[int, list[int]]]:
-    """Group spans that can share one block size; returns ``[(block, spans)]``."""
-    groups: list[tuple[int, list[int]]] = []
+    """Spans grouped by block size; returns ``[(block, spans)]``."""
+    groups: dict[int, list[int]] = {}
     for span in sorted(set(spans)):
-        if groups and _min_block(span) <= _max_block(groups[-1][1][0]):
-            groups[-1] = (max(groups[-1][0], _min_block(span)), groups[-1][1] + [span])
-        else:
-            groups.append((_min_block(span), [span]))
-    return groups
+        groups.setdefault(block_size(span), []).append(span)
+    return sorted(groups.items())
 
 
 def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
