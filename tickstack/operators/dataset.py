@@ -38,7 +38,8 @@ def _zscore(x: Column, mean: Column, sd: Column) -> Column:
             .otherwise((x - mean) / sd))
 
 
-def standardize(rows: DataFrame, fit_on: Column | None = None) -> DataFrame:
+def standardize(rows: DataFrame, fit_on: Column | None = None,
+                width: int = len(FEATURE_NAMES)) -> DataFrame:
     """Z-score each position of ``features`` per symbol with the population deviation.
 
     Statistics come from all of a symbol's rows, or from the rows where
@@ -46,7 +47,7 @@ def standardize(rows: DataFrame, fit_on: Column | None = None) -> DataFrame:
     fitted rows gives 0; NULL stays NULL and is not counted.
     """
     feats = F.col("features")
-    n = len(FEATURE_NAMES)
+    n = width
     w = whole_symbol()
     stats = {}
     for i in range(n):
@@ -88,16 +89,15 @@ def training_rows(table: DataFrame, train_fraction: float = TRAIN_FRACTION,
     """Standardized design rows with their split, for symbols fit to train on.
 
     Keeps symbols with at least ``min_rows`` labelled rows and no feature that
-    is NULL on all of their rows; all of it is window work over one
-    partitioning by symbol.
+    is NULL on all of their rows.  ``table`` is a gap-filled feature table, in
+    which a position is NULL on every row of a symbol or on none, so one flag
+    per row ("any element NULL") aggregated per symbol finds those symbols.
+    All of it is window work over one partitioning by symbol.
     """
-    feats = F.col("features")
-    w = whole_symbol()
     labelled = feature_rows(table)
-    all_null = F.lit(False)
-    for i in range(len(FEATURE_NAMES)):
-        all_null = all_null | (F.count(feats[i]).over(w) == 0)
-    usable = labelled.withColumn("_bad", all_null).filter(~F.col("_bad")).drop("_bad")
+    has_null = F.exists(F.col("features"), lambda x: x.isNull()).cast("int")
+    usable = (labelled.withColumn("_bad", F.max(has_null).over(whole_symbol()))
+              .filter(F.col("_bad") == 0).drop("_bad"))
     split = chrono_split(usable, train_fraction, min_rows)
     fit_on = (F.col("split") == TRAIN) if fit_on_train_only else None
     return (standardize(split, fit_on)
