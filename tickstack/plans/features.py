@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstack import operators as ops
 from tickstack.operators.features import TABLE_COLUMNS
+from tickstack.plans.bars import CLEAN_BARS_SQL
 from tickstack.plans.inputs import AS_OF, clean, history
 from tickstack.session import fresh_path
 from tickstack.sources.schemas import BAR_COLUMNS
@@ -197,3 +198,90 @@ def extend_features(spark: SparkSession, data_dir: str, stored_path: str, new_fr
     write_feature_table(new_rows.select(*TABLE_COLUMNS), staged)
     spark.read.parquet(staged).write.mode("append").parquet(stored_path)
     return spark.read.parquet(staged).select(*TABLE_COLUMNS)
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name) for the
+# indicators SQL states exactly; the tests compare the jobs with it.
+
+def _frame(n: int) -> str:
+    return f"OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+_BY_DATE = "OVER (PARTITION BY symbol ORDER BY trade_date)"
+
+MOVING_AVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  CAST(avg(CAST(close AS DECIMAL(38,18))) {_frame(n)} AS DOUBLE) AS sma_{n}"
+          for n in (5, 10, 20, 50, 100, 200))}
+FROM clean
+"""
+
+ROLLING_EXTREMA_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  min(close) {_frame(n)} AS rolling_min_{n}, max(close) {_frame(n)} AS rolling_max_{n}"
+          for n in (5, 10, 20, 30, 50))}
+FROM clean
+"""
+
+SUPPORT_RESISTANCE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  max(high) {_frame(n)} AS resistance_{n}, min(low) {_frame(n)} AS support_{n}"
+          for n in (20, 50, 100, 200))}
+FROM clean
+"""
+
+BAR_RATIOS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+       high / nullif(low, 0) AS high_low_ratio,
+       close / nullif(open, 0) AS close_open_ratio,
+       (high - low) / nullif(close, 0) AS price_range
+FROM clean
+"""
+
+MOMENTUM_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  (close / nullif(lag(close, {n}) {_BY_DATE}, 0) - 1) * 100 AS momentum_{n}"
+          for n in (1, 3, 5, 10, 20, 50))}
+FROM clean
+"""
+
+PRICE_CHANGE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+filled AS (
+    SELECT symbol, trade_date,
+           last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cf
+    FROM clean
+)
+SELECT symbol, trade_date, cf / nullif(lag(cf) {_BY_DATE}, 0) - 1 AS price_change
+FROM filled
+"""
+
+CALENDAR_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+       CAST(isodow(trade_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(month(trade_date) AS INTEGER) AS month,
+       CAST(weekofyear(trade_date) AS INTEGER) AS week_of_year,
+       CAST(quarter(trade_date) AS INTEGER) AS quarter,
+       CAST(trade_date = last_day(trade_date) AS INTEGER) AS is_month_end
+FROM clean
+"""
+
+GOLDEN_CROSS_DAYS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+means AS (
+    SELECT symbol, trade_date, close,
+           CAST(avg(CAST(close AS DECIMAL(38,18))) {_frame(50)} AS DOUBLE) AS sma_50,
+           CAST(avg(CAST(close AS DECIMAL(38,18))) {_frame(200)} AS DOUBLE) AS sma_200
+    FROM clean
+)
+SELECT symbol, trade_date, close, sma_50, sma_200
+FROM means
+QUALIFY sma_50 > sma_200 AND lag(sma_50) {_BY_DATE} <= lag(sma_200) {_BY_DATE}
+"""
