@@ -1,10 +1,10 @@
 """The feature table: 123 indicators per bar, gaps filled, as one array column.
 
-Filling runs per symbol in date order: a NULL takes the latest earlier value
-(a running ``last`` ignoring NULLs) and, with back-filling on, leading NULLs
-take the symbol's first present value (``first`` over the whole partition).
-Both are linear window passes over the partitioning the indicators already
-use, so the table costs one shuffle by symbol in total.
+Filling runs per symbol: a NULL takes the latest earlier value (a running
+``last`` ignoring NULLs, in date order) and, with back-filling on, the leading
+NULLs that remain take the earliest later value (the same running ``last`` in
+reverse date order).  Both are incremental window passes over the partitioning
+the indicators already use, so the table costs one shuffle by symbol in total.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.operators.indicators import FEATURE_NAMES, technical_features
-from tickstack.operators.windows import everything, running
+from tickstack.operators.windows import running, running_backward
 from tickstack.sources.schemas import BAR_COLUMNS
 
 TABLE_COLUMNS = ["symbol", "trade_date", *BAR_COLUMNS, "features"]
@@ -24,12 +24,12 @@ def gap_fill(df: DataFrame, columns, backfill: bool = True) -> DataFrame:
 
     A column NULL on all of a symbol's rows stays NULL; values never cross symbols.
     """
-    fills = {}
-    for c in columns:
-        forward = F.last(F.col(c), ignorenulls=True).over(running())
-        fills[c] = (F.coalesce(forward, F.first(F.col(c), ignorenulls=True).over(everything()))
-                    if backfill else forward)
-    return df.withColumns(fills)
+    columns = list(columns)
+    filled = df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(running()) for c in columns})
+    if backfill:
+        filled = filled.withColumns(
+            {c: F.last(F.col(c), ignorenulls=True).over(running_backward()) for c in columns})
+    return filled
 
 
 def feature_table(history: DataFrame, backfill: bool = True) -> DataFrame:

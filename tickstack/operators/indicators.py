@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickstack.functions.columns import flag, safe_div
 from tickstack.operators.smoothing import ema_column, with_adjusted_ema
 from tickstack.operators.windows import (
-    DATE, ROW, by_symbol, previous_trailing, running, trailing, up_to,
+    DATE, ROW, by_symbol, running, trailing, up_to,
 )
 
 # Default parameters of the indicator set.
@@ -117,14 +117,49 @@ def _bar_cols() -> tuple[Column, Column, Column, Column, Column]:
     return F.col("close"), F.col("open"), F.col("high"), F.col("low"), F.col("volume")
 
 
-def _exact_mean(col: Column, frame) -> Column:
-    """Mean of the frame's present values, exact in decimal and rounded once to double.
+CHUNK = 10   # long rolling extremes combine the extremes of 10-row chunks
 
-    Prices are decimal quantities; summing them as doubles drifts in the last
-    bit, enough to flip a close-above-mean flag when the two are equal.  A
-    frame of equal values gives exactly that value.
+
+def _growing_sums(values: Column, prefix: str, offsets) -> dict[str, Column]:
+    """Sum and count of ``values`` over all rows up to k rows back, for each k.
+
+    Growing frames are evaluated incrementally, so each costs O(1) per row;
+    the sum over ``trailing(n)`` is then the difference of two of them, which
+    is exact because the sums are decimal (or integer).
     """
-    return F.avg(col.cast(DECIMAL)).over(frame).cast("double")
+    out = {}
+    for k in sorted(set(offsets)):
+        frame = running() if k == 0 else up_to(k)
+        out[f"{prefix}s{k}"] = F.sum(values).over(frame)
+        out[f"{prefix}n{k}"] = F.count(values).over(frame)
+    return out
+
+
+def _between(prefix: str, part: str, near: int, far: int | None) -> Column:
+    """Growing sum (``part`` 's') or count ('n') over rows t-far+1 .. t-near."""
+    head = F.col(f"{prefix}{part}{near}")
+    if far is None:
+        return head
+    zero = F.lit(0).cast("bigint")
+    return head - F.coalesce(F.col(f"{prefix}{part}{far}"), zero)
+
+
+def _frame_mean(prefix: str, n: int, prev: bool = False) -> Column:
+    """Exact mean over ``trailing(n)`` (or the previous row's frame), rounded once."""
+    near, far = (1, n + 1) if prev else (0, n)
+    total = _between(prefix, "s", near, far)
+    count = _between(prefix, "n", near, far)
+    return F.try_divide(total, count.cast("decimal(10,0)")).cast("double")
+
+
+def _chunked(extreme, col: str, n: int) -> Column:
+    """Max or min over ``trailing(n)`` (n a multiple of CHUNK) from lagged chunk extremes.
+
+    ``greatest`` and ``least`` skip NULLs, so partial frames at the start and
+    missing values behave as in a direct frame aggregate.
+    """
+    parts = [F.col(col)] + [F.lag(F.col(col), k).over(by_symbol()) for k in range(CHUNK, n, CHUNK)]
+    return extreme(*parts) if len(parts) > 1 else parts[0]
 
 
 def _mean(n: int, prev: bool = False) -> Column:
@@ -136,6 +171,10 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
 
     Input rows must be unique per ``(symbol, trade_date)``; every input row
     is kept and input columns pass through unchanged.
+
+    Long frames are never re-aggregated row by row: means come from exact
+    growing sums, long extremes from chunk extremes and lags; only short or
+    numerically delicate frames (deviations, slopes) use sliding aggregates.
     """
     groups = list(GROUPS) if groups is None else list(groups)
     unknown = set(groups) - set(GROUPS)
@@ -158,7 +197,7 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
         df = df.withColumn("_macd", F.col(f"_ema{MACD_FAST}") - F.col(f"_ema{MACD_SLOW}"))
         df = ema_column(df, "_macd", MACD_SIGNAL, "_macd_signal")
 
-    # Stage 1: frames, lags and growing frames over the raw columns.
+    # Stage 1: growing sums, short frames, chunk extremes and lags of raw columns.
     w1: dict[str, Column] = {}
     mean_windows: set[int] = set()
     if need & {"sma", "price_sma_ratio"}:
@@ -171,32 +210,33 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
         mean_windows |= set(REGIME_WINDOWS)
     if "golden_cross" in need:
         mean_windows |= {CROSS_FAST, CROSS_SLOW}
+    close_offsets = set(mean_windows)
+    if "golden_cross" in need:
+        close_offsets |= {1, CROSS_FAST + 1, CROSS_SLOW + 1}
+    if close_offsets:
+        w1.update(_growing_sums(C.cast(DECIMAL), "_c", {0} | close_offsets))
     extrema_windows = set(EXTREMA_WINDOWS) if need & {"rolling_extrema", "price_position"} else set()
-    for n in sorted(extrema_windows):
+    for n in sorted(w for w in extrema_windows if w <= CHUNK):
         w1[f"_min{n}"] = F.min(C).over(trailing(n))
         w1[f"_max{n}"] = F.max(C).over(trailing(n))
-    for n in sorted(mean_windows):
-        w1[f"_avg{n}"] = _exact_mean(C, trailing(n))
-    if "golden_cross" in need:
-        for n in (CROSS_FAST, CROSS_SLOW):
-            w1[f"_avgp{n}"] = _exact_mean(C, previous_trailing(n))
+    if any(w > CHUNK for w in extrema_windows):
+        w1["_cmin"] = F.min(C).over(trailing(CHUNK))
+        w1["_cmax"] = F.max(C).over(trailing(CHUNK))
     if "bollinger" in need:
         w1["_sd"] = F.stddev_samp(C).over(trailing(BOLLINGER_WINDOW))
     if "trend_strength" in need:
         for n in TREND_WINDOWS:
             w1[f"_slope{n}"] = F.regr_slope(C, F.col(ROW).cast("double")).over(trailing(n))
-            w1[f"_cnt{n}"] = F.count(C).over(trailing(n))
     volume_windows: set[int] = set()
     if "volume_ratio" in need:
         volume_windows |= set(VOLUME_WINDOWS)
     if "volume_price_trend" in need:
         volume_windows.add(VOLUME_TREND_WINDOW)
-    for n in sorted(volume_windows):
-        w1[f"_vma{n}"] = F.avg(V).over(trailing(n))
+    if volume_windows:
+        w1.update(_growing_sums(V, "_v", {0} | volume_windows))
     if need & {"support_resistance", "level_distance"}:
-        for n in LEVEL_WINDOWS:
-            w1[f"_res{n}"] = F.max(H).over(trailing(n))
-            w1[f"_sup{n}"] = F.min(L).over(trailing(n))
+        w1["_hmax"] = F.max(H).over(trailing(CHUNK))
+        w1["_lmin"] = F.min(L).over(trailing(CHUNK))
     # Forward-filled close k rows back: the last present close up to that row.
     filled_back: set[int] = set()
     if need & {"price_change", "volatility", "volume_price_trend"}:
@@ -223,26 +263,44 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
     if w1:
         df = df.withColumns(w1)
 
-    # Projection: daily change and RSI gains, inputs of the second window pass.
+    # Projection: means, daily change and exact RSI gains, inputs of the second pass.
     p1: dict[str, Column] = {}
+    for n in sorted(mean_windows):
+        p1[f"_avg{n}"] = _frame_mean("_c", n)
+    if "golden_cross" in need:
+        for n in (CROSS_FAST, CROSS_SLOW):
+            p1[f"_avgp{n}"] = _frame_mean("_c", n, prev=True)
+    if "trend_strength" in need:
+        for n in TREND_WINDOWS:
+            p1[f"_cnt{n}"] = _between("_c", "n", 0, n)
+    for n in sorted(volume_windows):
+        total = _between("_v", "s", 0, n).cast("double")
+        p1[f"_vma{n}"] = F.try_divide(total, _between("_v", "n", 0, n))
     if 0 in filled_back and 1 in filled_back:
         p1["_pc"] = safe_div(F.col("_cf0"), F.col("_cf1")) - 1
     if "rsi" in need:
-        d = C - F.col("_clag1")
-        p1["_gain"] = F.when(d > 0, d).otherwise(F.lit(0.0))
-        p1["_loss"] = F.when(d < 0, -d).otherwise(F.lit(0.0))
+        d = C.cast(DECIMAL) - F.col("_clag1").cast(DECIMAL)
+        zero = F.lit(0).cast(DECIMAL)
+        p1["_gain"] = F.when(d > 0, d).otherwise(zero)
+        p1["_loss"] = F.when(d < 0, -d).otherwise(zero)
     if p1:
         df = df.withColumns(p1)
 
-    # Stage 2: frames over the derived series.
+    # Stage 2: frames over the derived series, and chunk lags.
     w2: dict[str, Column] = {}
     if "volatility" in need:
         for n in VOLATILITY_WINDOWS:
             w2[f"_vol{n}"] = F.stddev_samp(F.col("_pc")).over(trailing(n))
     if "rsi" in need:
-        for n in RSI_PERIODS:
-            w2[f"_g{n}"] = F.avg(F.col("_gain")).over(trailing(n))
-            w2[f"_l{n}"] = F.avg(F.col("_loss")).over(trailing(n))
+        w2.update(_growing_sums(F.col("_gain"), "_g", {0, *RSI_PERIODS}))
+        w2.update(_growing_sums(F.col("_loss"), "_l", {0, *RSI_PERIODS}))
+    for n in sorted(w for w in extrema_windows if w > CHUNK):
+        w2[f"_min{n}"] = _chunked(F.least, "_cmin", n)
+        w2[f"_max{n}"] = _chunked(F.greatest, "_cmax", n)
+    if need & {"support_resistance", "level_distance"}:
+        for n in LEVEL_WINDOWS:
+            w2[f"_res{n}"] = _chunked(F.greatest, "_hmax", n)
+            w2[f"_sup{n}"] = _chunked(F.least, "_lmin", n)
     if w2:
         df = df.withColumns(w2)
 
@@ -290,9 +348,10 @@ def _group_exprs(group: str) -> dict[str, Column]:
                                                 F.col(f"_max{n}") - F.col(f"_min{n}"))
     elif group == "rsi":
         for n in RSI_PERIODS:
-            g, d = F.col(f"_g{n}"), F.col(f"_l{n}")
+            g, d = _between("_g", "s", 0, n), _between("_l", "s", 0, n)
+            gd, dd = g.cast("double"), d.cast("double")
             e[f"rsi_{n}"] = (F.when(d == 0, F.when(g > 0, F.lit(100.0)))
-                             .otherwise(safe_div(100.0 * g, g + d)))
+                             .otherwise(safe_div(100.0 * gd, gd + dd)))
     elif group == "macd":
         macd, signal = F.col("_macd"), F.col("_macd_signal")
         e["macd"] = macd

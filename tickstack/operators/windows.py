@@ -8,6 +8,7 @@ of them over a single hash exchange and sort.
 from __future__ import annotations
 
 from pyspark.sql import Window, WindowSpec
+from pyspark.sql import functions as F
 
 SYMBOL = "symbol"
 DATE = "trade_date"
@@ -44,6 +45,12 @@ def up_to(k: int) -> WindowSpec:
     return by_symbol().rowsBetween(Window.unboundedPreceding, -k)
 
 
+def running_backward() -> WindowSpec:
+    """All rows from the last one back to the current one (date order reversed)."""
+    return (Window.partitionBy(SYMBOL).orderBy(F.col(DATE).desc())
+            .rowsBetween(Window.unboundedPreceding, 0))
+
+
 def everything() -> WindowSpec:
     """The whole symbol, in date order (for ``first`` over the partition)."""
     return by_symbol().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -161,9 +161,8 @@ def feature_frame(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 
 def write_feature_table(table: DataFrame, path: str) -> None:
-    """Write a feature table clustered by symbol and sorted by date within files."""
-    (table.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
-     .write.mode("overwrite").parquet(path))
+    """Write a feature table as it comes out of the windows: clustered by symbol, in date order."""
+    table.sortWithinPartitions("symbol", "trade_date").write.mode("overwrite").parquet(path)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,

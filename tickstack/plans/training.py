@@ -52,8 +52,7 @@ def shared_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_table(table: DataFrame, path: str) -> DataFrame:
     """Write the training table and return it read back (cutting the lineage)."""
     rows = ops.training_rows(table)
-    (rows.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
-     .write.mode("overwrite").parquet(path))
+    rows.sortWithinPartitions("symbol", "trade_date").write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
