@@ -14,6 +14,7 @@ from tickstack.plans.inputs import (
 )
 from tickstack.plans.training import build_training_table, fit_and_score
 from tickstack.session import fresh_path
+from tickstack.sources.bars import cluster_by_symbol
 
 
 def symbol_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,9 @@ def ticker_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     root = out_dir or fresh_path(spark, "forecast-run")
     symbols = requested(spark, data_dir)
-    hist = history(spark, data_dir, symbols, as_of)
+    # Gates, profiles and features all read the same history: write it once.
+    history(spark, data_dir, symbols, as_of).write.mode("overwrite").parquet(f"{root}/history")
+    hist = cluster_by_symbol(spark.read.parquet(f"{root}/history"))
     status = ops.history_eligibility(symbols, hist)
     profile = ops.stock_profile(hist, latest_quotes(spark, data_dir))
 
