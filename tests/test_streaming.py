@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from tickstack import operators as ops
 from tickstack import sources
@@ -141,3 +140,26 @@ def test_request_stream_answers_each_request_once(spark, tmp_path):
     assert got == {0: ("AAA", 350, "ok"), 1: ("BBB ", 0, "no_data"), 2: ("", None, "empty_symbol"),
                    3: (None, None, "empty_symbol"), 4: ("BBB", 120, "insufficient_history"),
                    5: ("ZZZ", 0, "no_data")}
+
+
+def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
+    base = [_bar("AAA", 1, 10.0, _ts(1, 21)), _bar("AAA", 2, 11.0, _ts(2, 21)), _bar("BBB", 1, 5.0, _ts(1, 21))]
+    batch_a = [_bar("AAA", 1, 10.5, _ts(5, 9)), _bar("CCC", 3, 7.0, _ts(3, 21)), _bar("AAA", 2, 0.0, _ts(5, 9))]
+    batch_b = [_bar("AAA", 1, 10.7, _ts(4, 9)), _bar("BBB", 1, 5.2, _ts(6, 9), low=9.0)]
+    tables = []
+    for order in ([batch_a, batch_b], [batch_b, batch_a], [batch_a + batch_b, batch_a + batch_b]):
+        store = BarStore(spark, str(tmp_path / f"store{len(tables)}"))
+        store.rebuild(spark.createDataFrame(base, PRICE_BARS))
+        for batch in order:
+            store.upsert(spark.createDataFrame(batch, PRICE_BARS))
+        tables.append((store.clean(), store.quarantine()))
+    full = spark.createDataFrame(base + batch_a + batch_b, PRICE_BARS)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    for clean, quarantine in tables:
+        assert rows(clean) == rows(sources.clean_bars(full))
+        assert rows(quarantine) == rows(sources.quarantine_bars(full))
+    got = {(r.symbol, r.trade_date.day): r.close for r in tables[0][0].collect()}
+    assert got[("AAA", 1)] == 10.5 and got[("AAA", 2)] == 11.0 and got[("BBB", 1)] == 5.0

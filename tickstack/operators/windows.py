@@ -30,11 +30,6 @@ def trailing(n: int) -> WindowSpec:
     return by_symbol().rowsBetween(-(n - 1), 0)
 
 
-def previous_trailing(n: int) -> WindowSpec:
-    """The frame ``trailing(n)`` had on the previous row."""
-    return by_symbol().rowsBetween(-n, -1)
-
-
 def running() -> WindowSpec:
     """All rows up to and including the current one."""
     return by_symbol().rowsBetween(Window.unboundedPreceding, 0)
@@ -49,8 +44,3 @@ def running_backward() -> WindowSpec:
     """All rows from the last one back to the current one (date order reversed)."""
     return (Window.partitionBy(SYMBOL).orderBy(F.col(DATE).desc())
             .rowsBetween(Window.unboundedPreceding, 0))
-
-
-def everything() -> WindowSpec:
-    """The whole symbol, in date order (for ``first`` over the partition)."""
-    return by_symbol().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
