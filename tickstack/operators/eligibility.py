@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstack.operators.joins import checked_broadcast
+
 MIN_BARS = 200
 MIN_TRAIN_BARS = 301
+COUNTS_BROADCAST_LIMIT = 2_000_000   # most symbols whose counts are broadcast to requests
 
 EMPTY_SYMBOL = "empty_symbol"
 NO_DATA = "no_data"
@@ -44,9 +47,15 @@ def history_eligibility(symbols: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def request_status(normalized: DataFrame, counts: DataFrame) -> DataFrame:
-    """One status per request; rejected texts are 'empty_symbol' with no count."""
+    """One status per request; rejected texts are 'empty_symbol' with no count.
+
+    Requests are skewed (a popular ticker may carry a large share of them), so
+    the per-symbol counts, one row per symbol, are broadcast to the requests
+    when their row count is under a fixed bound; the join then never gathers
+    one ticker's requests in a single task.
+    """
     n = F.coalesce(F.col("n_bars"), F.lit(0).cast("bigint"))
-    joined = normalized.join(counts, "symbol", "left")
+    joined = normalized.join(checked_broadcast(counts, COUNTS_BROADCAST_LIMIT), "symbol", "left")
     return joined.select(
         "request_id", "symbol",
         F.when(F.col("accepted"), n).alias("n_bars"),
