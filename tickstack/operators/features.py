@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.operators.indicators import FEATURE_NAMES, technical_features
-from tickstack.operators.windows import running, running_backward
 from tickstack.sources.schemas import BAR_COLUMNS
 
 TABLE_COLUMNS = ["symbol", "trade_date", *BAR_COLUMNS, "features"]
@@ -24,14 +23,21 @@ def gap_fill(df: DataFrame, columns, backfill: bool = True) -> DataFrame:
 
     A column NULL on all of a symbol's rows stays NULL; values never cross symbols.
     """
-    columns = list(columns)
-    filled = df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(running()) for c in columns})
+    targets = set(columns)
+    filled = df.selectExpr(*[_fill_sql(c, "ASC") if c in targets else f"`{c}`" for c in df.columns])
     if backfill:
-        filled = filled.withColumns(
-            {c: F.last(F.col(c), ignorenulls=True).over(running_backward()) for c in columns})
+        filled = filled.selectExpr(*[_fill_sql(c, "DESC") if c in targets else f"`{c}`"
+                                     for c in filled.columns])
     return filled
 
 
+def _fill_sql(column: str, order: str) -> str:
+    # Written as SQL text so a wide fill is parsed once in the JVM rather
+    # than assembled expression by expression from Python.
+    return (f"last(`{column}`, true) OVER (PARTITION BY symbol ORDER BY trade_date {order} "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS `{column}`")
+
+
 def feature_table(history: DataFrame, backfill: bool = True) -> DataFrame:
     """Bars plus the 123-element ``features`` array for every input bar.
 
