@@ -305,14 +305,15 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
         df = df.withColumns(w2)
 
     out: dict[str, Column] = {}
+    cols = (C, _O, H, L, V)
     for group in groups:
-        out.update(_group_exprs(group))
+        out.update(_group_exprs(group, cols))
     names = [c for g in groups for c in group_columns(g)]
     return df.select(*keep, *[out[c].alias(c) for c in names])
 
 
-def _group_exprs(group: str) -> dict[str, Column]:
-    C, O, H, L, V = _bar_cols()
+def _group_exprs(group: str, cols) -> dict[str, Column]:
+    C, O, H, L, V = cols
     e: dict[str, Column] = {}
     if group == "price_change":
         e["price_change"] = F.col("_pc")
