@@ -284,3 +284,51 @@ SELECT symbol, trade_date, close, sma_50, sma_200
 FROM means
 QUALIFY sma_50 > sma_200 AND lag(sma_50) {_BY_DATE} <= lag(sma_200) {_BY_DATE}
 """
+
+
+def _filled_back(k: int) -> str:
+    frame = ("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW" if k == 0
+             else f"ROWS BETWEEN UNBOUNDED PRECEDING AND {k} PRECEDING")
+    return f"last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date {frame})"
+
+
+PERIOD_RETURN_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  {_filled_back(0)} / nullif({_filled_back(n)}, 0) - 1 AS return_{n}" for n in (5, 10, 20, 30, 50))}
+FROM clean
+"""
+
+LAG_FEATURES_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  lag(close, {k}) {_BY_DATE} AS close_lag_{k}, lag(volume, {k}) {_BY_DATE} AS volume_lag_{k}, "
+          f"{_filled_back(k)} / nullif({_filled_back(k + 1)}, 0) - 1 AS price_change_lag_{k}"
+          for k in (1, 2, 3, 5, 10))}
+FROM clean
+"""
+
+PRICE_POSITION_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  (close - min(close) {_frame(n)}) / nullif(max(close) {_frame(n)} - min(close) {_frame(n)}, 0)"
+          f" AS price_position_{n}" for n in (5, 10, 20, 30, 50))}
+FROM clean
+"""
+
+LEVEL_DISTANCE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  (close - max(high) {_frame(n)}) / nullif(close, 0) AS resistance_distance_{n}, "
+          f"(close - min(low) {_frame(n)}) / nullif(close, 0) AS support_distance_{n}"
+          for n in (20, 50, 100, 200))}
+FROM clean
+"""
+
+VOLUME_RATIO_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  avg(volume) {_frame(n)} AS volume_ma_{n}, volume / nullif(avg(volume) {_frame(n)}, 0) AS volume_ratio_{n}"
+          for n in (5, 10, 20, 50))}
+FROM clean
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstack import operators as ops
 from tickstack.operators.model import BoostingParams, gbt_fit, gbt_predict
+from tickstack.plans.bars import CLEAN_BARS_SQL
 from tickstack.plans.features import feature_frame
 from tickstack.plans.inputs import clean
 from tickstack.session import fresh_path
@@ -127,3 +128,52 @@ def overall_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared, direction, within-2% and overall accuracy with grades."""
     return ops.accuracy_report(_stand_in(spark, data_dir))
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name) for the
+# stand-in accuracy measures; the tests compare the jobs with it.
+
+STAND_IN_METRICS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+scored AS (
+    SELECT symbol, trade_date,
+           lead(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS y, close AS p
+    FROM clean
+),
+kept AS (SELECT * FROM scored WHERE y IS NOT NULL AND p IS NOT NULL),
+paired AS (
+    SELECT *, lag(y) OVER w IS NOT NULL AS has_prev,
+           y - lag(y) OVER w > 0 AS up_y, p - lag(p) OVER w > 0 AS up_p
+    FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+agg AS (
+    SELECT symbol, count(*) AS n, avg(abs(y - p)) AS mae, avg((y - p) * (y - p)) AS mse,
+           avg(abs(y - p) / greatest(abs(y), 2.220446049250313e-16)) AS mape,
+           sum((y - p) * (y - p)) AS sse, var_pop(y) * count(*) AS sst,
+           min(y) AS ymin, max(y) AS ymax, max(abs(y - p)) AS emax, avg(y) AS ymean,
+           avg(CASE WHEN has_prev THEN CAST(up_y = up_p AS DOUBLE) END) AS direction_accuracy,
+           avg(CASE WHEN y <> 0 AND abs((y - p) / y) <= 0.02 THEN 1.0 ELSE 0.0 END) AS percentage_accuracy
+    FROM paired GROUP BY symbol
+),
+metrics AS (
+    SELECT *, sqrt(mse) AS rmse,
+           CASE WHEN n < 2 THEN NULL
+                WHEN ymin = ymax THEN CASE WHEN emax = 0 THEN 1.0 ELSE 0.0 END
+                ELSE 1 - sse / sst END AS r2,
+           CASE WHEN ymean <= 0 THEN 0.0 ELSE greatest(0.0, 100 * (1 - mae / ymean)) END AS overall_accuracy
+    FROM agg
+)
+"""
+
+ERROR_METRICS_SQL = STAND_IN_METRICS_SQL + "SELECT symbol, n, mae, mse, rmse, mape FROM metrics"
+R2_SCORE_SQL = STAND_IN_METRICS_SQL + "SELECT symbol, r2 FROM metrics"
+DIRECTION_ACCURACY_SQL = STAND_IN_METRICS_SQL + "SELECT symbol, direction_accuracy FROM metrics"
+PERCENTAGE_ACCURACY_SQL = STAND_IN_METRICS_SQL + "SELECT symbol, percentage_accuracy FROM metrics"
+OVERALL_ACCURACY_SQL = STAND_IN_METRICS_SQL + "SELECT symbol, overall_accuracy FROM metrics"
+ACCURACY_REPORT_SQL = STAND_IN_METRICS_SQL + """
+SELECT symbol, r2, direction_accuracy, percentage_accuracy, overall_accuracy,
+       CASE WHEN r2 > 0.8 THEN 'Good' ELSE 'Needs Improvement' END AS r2_grade,
+       CASE WHEN direction_accuracy > 0.7 THEN 'Excellent' ELSE 'Good' END AS direction_grade,
+       CASE WHEN overall_accuracy > 85 THEN 'Excellent' ELSE 'Good' END AS overall_grade
+FROM metrics
+"""
