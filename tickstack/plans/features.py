@@ -332,3 +332,74 @@ SELECT symbol, trade_date,
           for n in (5, 10, 20, 50))}
 FROM clean
 """
+
+
+def _decimal_mean(n: int) -> str:
+    return f"CAST(avg(CAST(close AS DECIMAL(38,18))) {_frame(n)} AS DOUBLE)"
+
+
+PRICE_SMA_RATIO_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  close / nullif({_decimal_mean(n)}, 0) AS price_sma_ratio_{n}" for n in (5, 10, 20, 50, 100, 200))}
+FROM clean
+"""
+
+ABOVE_SMA_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  CAST(coalesce(close > {_decimal_mean(n)}, false) AS INTEGER) AS above_sma_{n}" for n in (50, 200))}
+FROM clean
+"""
+
+GOLDEN_CROSS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+means AS (
+    SELECT symbol, trade_date, {_decimal_mean(50)} AS fast, {_decimal_mean(200)} AS slow FROM clean
+)
+SELECT symbol, trade_date,
+       CAST(coalesce(fast > slow AND lag(fast) {_BY_DATE} <= lag(slow) {_BY_DATE}, false) AS INTEGER)
+           AS golden_cross
+FROM means
+"""
+
+RSI_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+moves AS (
+    SELECT symbol, trade_date,
+           CAST(close AS DECIMAL(38,18)) - CAST(lag(close) {_BY_DATE} AS DECIMAL(38,18)) AS d
+    FROM clean
+),
+sides AS (
+    SELECT symbol, trade_date,
+           CASE WHEN d > 0 THEN d ELSE 0 END AS gain, CASE WHEN d < 0 THEN -d ELSE 0 END AS loss
+    FROM moves
+)
+SELECT symbol, trade_date,
+{",".join(f'''  CASE WHEN sum(loss) {_frame(n)} = 0 THEN CASE WHEN sum(gain) {_frame(n)} > 0 THEN 100.0 END
+       ELSE 100 * CAST(sum(gain) {_frame(n)} AS DOUBLE)
+            / (CAST(sum(gain) {_frame(n)} AS DOUBLE) + CAST(sum(loss) {_frame(n)} AS DOUBLE)) END AS rsi_{n}'''
+          for n in (6, 14, 21))}
+FROM sides
+"""
+
+_FORWARD = "OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_BACKWARD = "OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+
+GAP_FILL_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL})
+SELECT symbol, trade_date,
+{",".join(f"  coalesce(last_value({c} IGNORE NULLS) {_FORWARD}, first_value({c} IGNORE NULLS) {_BACKWARD}) AS {c}"
+          for c in ("open", "high", "low", "close", "volume", "dividends", "stock_splits"))}
+FROM clean
+"""
+
+FIVE_YEAR_HISTORY_ALL_SYMBOLS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+marked AS (
+    SELECT *, trade_date >= DATE '2021-12-31' AS in_period FROM clean
+    WHERE trade_date <= DATE '2026-12-31'
+)
+SELECT * FROM marked
+QUALIFY in_period OR NOT bool_or(in_period) OVER (PARTITION BY symbol)
+"""

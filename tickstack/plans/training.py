@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstack import operators as ops
 from tickstack.operators.model import BoostingParams, gbt_fit, gbt_predict
 from tickstack.plans.bars import CLEAN_BARS_SQL
-from tickstack.plans.features import feature_frame
+from tickstack.plans.features import FIVE_YEAR_HISTORY_ALL_SYMBOLS_SQL, feature_frame
 from tickstack.plans.inputs import clean
 from tickstack.session import fresh_path
 
@@ -177,3 +177,44 @@ SELECT symbol, r2, direction_accuracy, percentage_accuracy, overall_accuracy,
        CASE WHEN overall_accuracy > 85 THEN 'Excellent' ELSE 'Good' END AS overall_grade
 FROM metrics
 """
+
+LABELLED_ROWS_SQL = f"""
+WITH history AS ({FIVE_YEAR_HISTORY_ALL_SYMBOLS_SQL}),
+filled AS (
+    SELECT symbol, trade_date,
+           coalesce(last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    first_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date
+                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS close
+    FROM history
+),
+labelled AS (
+    SELECT symbol, trade_date, close,
+           lead(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS target,
+           lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_day
+    FROM filled
+)
+SELECT symbol, trade_date, close, target FROM labelled WHERE next_day IS NOT NULL
+"""
+
+NEXT_CLOSE_LABEL_SQL = LABELLED_ROWS_SQL
+
+CHRONO_SPLIT_SQL = f"""
+WITH labelled AS ({LABELLED_ROWS_SQL}),
+counted AS (
+    SELECT symbol, trade_date, count(*) OVER (PARTITION BY symbol) AS n,
+           CAST(row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS INTEGER) AS row_number
+    FROM labelled
+)
+SELECT symbol, trade_date, row_number,
+       CASE WHEN row_number <= floor(CAST(0.85 AS DOUBLE) * n) THEN 'train' ELSE 'test' END AS split
+FROM counted WHERE n >= 300
+"""
+
+SHARED_CUTOFF_SPLIT_SQL = f"""
+WITH labelled AS ({LABELLED_ROWS_SQL}),
+counted AS (SELECT symbol, trade_date, count(*) OVER (PARTITION BY symbol) AS n FROM labelled)
+SELECT symbol, trade_date,
+       CASE WHEN trade_date <= DATE '2026-03-31' THEN 'train' ELSE 'test' END AS split
+FROM counted WHERE n >= 300
+"""
