@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstack import operators as ops
 from tickstack import sources
+from tickstack.plans.bars import CLEAN_BARS_SQL
 from tickstack.plans.inputs import AS_OF, board, clean, latest_quotes
 from tickstack.session import fresh_path
 from tickstack.sources.quotes import LATEST_COLUMNS
@@ -53,3 +54,118 @@ def market_board_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = out_dir or fresh_path(spark, "board")
     board_rows.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("position")
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name) for the quote
+# and board jobs; the tests compare the jobs with it.
+
+def _number(key: str, kind: str) -> str:
+    value = f"TRY_CAST(json_extract(doc, '$.{key}') AS {kind})"
+    if kind == "DOUBLE":
+        value = f"CASE WHEN NOT isfinite({value}) AND NOT isinf({value}) THEN NULL ELSE {value} END"
+    return f"CASE WHEN payload_ok THEN {value} END"
+
+
+PARSED_QUOTES_SQL = f"""
+WITH valid AS (
+    SELECT snapshot_id, symbol, captured_at,
+           coalesce(json_valid(payload), false) AS well_formed, payload
+    FROM quote_snapshots
+),
+checked AS (
+    SELECT snapshot_id, symbol, captured_at,
+           well_formed AND json_type(CASE WHEN well_formed THEN payload ELSE '0' END) = 'OBJECT'
+               AS payload_ok,
+           CASE WHEN well_formed THEN payload ELSE '{{}}' END AS doc
+    FROM valid
+)
+SELECT snapshot_id, symbol, captured_at, payload_ok,
+       CASE WHEN payload_ok THEN json_extract_string(doc, '$.quoteType') END AS quote_type,
+       CASE WHEN payload_ok THEN json_extract_string(doc, '$.longName') END AS long_name,
+       {_number("currentPrice", "DOUBLE")} AS current_price,
+       {_number("regularMarketChange", "DOUBLE")} AS change,
+       {_number("regularMarketChangePercent", "DOUBLE")} AS change_percent,
+       {_number("regularMarketVolume", "BIGINT")} AS volume,
+       {_number("marketCap", "BIGINT")} AS market_cap
+FROM checked
+"""
+
+QUOTES_SCAN_SQL = f"""
+SELECT * FROM ({PARSED_QUOTES_SQL})
+QUALIFY row_number() OVER (PARTITION BY snapshot_id) = 1
+"""
+
+LATEST_QUOTES_SQL = f"""
+SELECT symbol, snapshot_id, captured_at, long_name, current_price, change, change_percent,
+       volume, market_cap
+FROM ({PARSED_QUOTES_SQL})
+WHERE payload_ok
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY captured_at DESC, snapshot_id DESC) = 1
+"""
+
+WATCHLIST_SQL = f"""
+WITH latest AS ({LATEST_QUOTES_SQL})
+SELECT b.position, b.symbol, long_name, current_price, change, change_percent, volume, market_cap
+FROM board_symbols b JOIN latest q ON b.symbol = q.symbol
+ORDER BY b.position
+"""
+
+MARKET_SNAPSHOT_SQL = f"""
+WITH latest AS ({LATEST_QUOTES_SQL}),
+clean AS ({CLEAN_BARS_SQL})
+SELECT b.position, b.symbol,
+       coalesce(q.long_name, b.symbol) AS name,
+       coalesce(q.current_price, c.close) AS price,
+       coalesce(q.change, 0.0) AS change,
+       coalesce(q.change_percent, 0.0) AS change_percent,
+       coalesce(q.volume, 0) AS volume,
+       coalesce(q.market_cap, 0) AS market_cap
+FROM board_symbols b
+JOIN clean c ON c.symbol = b.symbol AND c.trade_date = DATE '2026-12-31'
+JOIN latest q ON q.symbol = b.symbol
+"""
+
+MARKET_REPORT_SQL = f"""
+WITH snapshot AS ({MARKET_SNAPSHOT_SQL})
+SELECT position, symbol,
+       CASE WHEN length(name) > 25 THEN substr(name, 1, 25) || '...' ELSE name END AS company,
+       coalesce(price, 0.0) AS price, coalesce(change, 0.0) AS change,
+       coalesce(change_percent, 0.0) AS change_percent, coalesce(volume, 0) AS volume,
+       CASE WHEN market_cap IS NULL OR market_cap = 0 THEN 'N/A'
+            ELSE '$' || printf('%.1f', market_cap / 1e9) || 'B' END AS market_cap_b
+FROM snapshot
+"""
+
+CHANGE_DIRECTION_SQL = f"""
+WITH report AS ({MARKET_REPORT_SQL})
+SELECT position, symbol,
+       CASE WHEN change < 0 THEN 'down' WHEN change > 0 THEN 'up' ELSE 'flat' END AS change_dir,
+       CASE WHEN change_percent < 0 THEN 'down' WHEN change_percent > 0 THEN 'up' ELSE 'flat' END
+           AS change_percent_dir
+FROM report
+"""
+
+MARKET_FORMAT_SQL = f"""
+WITH report AS ({MARKET_REPORT_SQL})
+SELECT position, symbol, company,
+       '$' || printf('%.2f', price) AS price_text,
+       '$' || printf('%.2f', change) AS change_text,
+       printf('%.2f', change_percent) || '%' AS change_percent_text,
+       format('{{:,}}', volume) AS volume_text,
+       market_cap_b
+FROM report
+"""
+
+MARKET_BOARD_SQL = f"""
+WITH report AS ({MARKET_REPORT_SQL})
+SELECT position, symbol, company, price, change, change_percent, volume, market_cap_b,
+       CASE WHEN change < 0 THEN 'down' WHEN change > 0 THEN 'up' ELSE 'flat' END AS change_dir,
+       CASE WHEN change_percent < 0 THEN 'down' WHEN change_percent > 0 THEN 'up' ELSE 'flat' END
+           AS change_percent_dir,
+       '$' || printf('%.2f', price) AS price_text,
+       '$' || printf('%.2f', change) AS change_text,
+       printf('%.2f', change_percent) || '%' AS change_percent_text,
+       format('{{:,}}', volume) AS volume_text
+FROM report
+ORDER BY position
+"""
