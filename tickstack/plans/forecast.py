@@ -12,6 +12,8 @@ from tickstack.operators.model import BoostingParams
 from tickstack.plans.inputs import (
     AS_OF, SEED, clean, history, latest_quotes, normalized_requests, requested,
 )
+from tickstack.plans.bars import FIVE_YEAR_OR_WHOLE_HISTORY_SQL
+from tickstack.plans.board import LATEST_QUOTES_SQL
 from tickstack.plans.training import build_training_table, fit_and_score
 from tickstack.session import fresh_path
 from tickstack.sources.bars import cluster_by_symbol
@@ -173,3 +175,19 @@ def ticker_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | None
                     F.col("n_bars").alias("data_points"),
                     *[F.when(is_ok, F.col(c)).alias(c) for c in
                       ("r2", "direction_accuracy", "percentage_accuracy", "overall_accuracy")]))
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name) for the
+# profile job; the tests compare the job with it.
+
+STOCK_PROFILE_SQL = f"""
+WITH history AS ({FIVE_YEAR_OR_WHOLE_HISTORY_SQL}),
+per_symbol AS (
+    SELECT symbol, count(*) AS data_points, first(close ORDER BY trade_date DESC) AS last_close
+    FROM history GROUP BY symbol
+),
+latest AS ({LATEST_QUOTES_SQL})
+SELECT p.symbol, coalesce(q.long_name, p.symbol) AS company_name,
+       coalesce(q.current_price, p.last_close) AS current_price, p.data_points
+FROM per_symbol p LEFT JOIN latest q ON q.symbol = p.symbol
+"""
