@@ -91,3 +91,15 @@ def test_market_snapshot_rules(spark):
     assert (got[2].name, got[2].price) == ("B Corp", 21.0)
     report = {r.position: r for r in ops.market_report(ops.market_snapshot(board, clean, latest, "2026-12-31")).collect()}
     assert report[2].market_cap_b == "N/A"
+
+
+def test_checked_broadcast_falls_back_above_its_bound(spark):
+    from tickstack.operators.joins import checked_broadcast
+    left = spark.range(50).withColumnRenamed("id", "k")
+    right = spark.range(30).withColumnRenamed("id", "k")
+    small = left.join(checked_broadcast(right, 100), "k")
+    large = left.join(checked_broadcast(right, 10), "k")
+    hinted = small._jdf.queryExecution().optimizedPlan().toString()
+    unhinted = large._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
+    assert small.count() == large.count() == 30

@@ -18,7 +18,9 @@ def build_session(app_name: str = "tickstack", master: str | None = None,
     """Return a session with the settings the operators assume.
 
     UTC session time keeps trade dates and delivery instants stable; AQE
-    coalesces small shuffles and splits skewed ones at run time.
+    coalesces small shuffles and splits skewed ones at run time; streaming state
+    (one row per symbol, or every snapshot id for de-duplication) is kept in
+    RocksDB on local disk rather than on the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,8 @@ def build_session(app_name: str = "tickstack", master: str | None = None,
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
+            .config("spark.sql.streaming.stateStore.providerClass",
+                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
             .config("spark.ui.enabled", "false")
             .getOrCreate())
 
