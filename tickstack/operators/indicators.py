@@ -2,11 +2,11 @@
 
 ``technical_features`` appends any subset of the 23 indicator groups to a
 bars DataFrame (``symbol, trade_date, open, high, low, close, volume``).  Each
-helper series is computed once and shared: rolling frames, lags and growing
-frames over raw columns form one window pass, daily changes and gains a
-second, all under the same partition and order spec, so the whole set plans
-as one shuffle by symbol and one sort.  Exponential means come from
-``smoothing`` before those passes.
+helper series is computed once and shared: growing sums, short frames, chunk
+extremes and lags over raw columns form one window pass, derived series a
+second, all under the same partition and order spec, so they need one
+shuffle by symbol and one sort.  Exponential means come from ``smoothing``
+before those passes and add a local sort per block size, no shuffle.
 
 Conventions: rows are counted, not days; a frame ``W(n)`` is the current row
 and up to ``n - 1`` before it and may be partial at the start; every division
