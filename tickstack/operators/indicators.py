@@ -152,14 +152,23 @@ def _frame_mean(prefix: str, n: int, prev: bool = False) -> Column:
     return F.try_divide(total, count.cast("decimal(10,0)")).cast("double")
 
 
-def _chunked(extreme, col: str, n: int) -> Column:
-    """Max or min over ``trailing(n)`` (n a multiple of CHUNK) from lagged chunk extremes.
+def _chunked(extreme, col: str, windows) -> dict[int, Column]:
+    """Max or min over ``trailing(n)`` for each n (a multiple of CHUNK), from chunk extremes.
 
-    ``greatest`` and ``least`` skip NULLs, so partial frames at the start and
-    missing values behave as in a direct frame aggregate.
+    A window's extreme is the previous window's extreme combined with the
+    lagged chunk extremes it adds, so each lag is built once.  ``greatest``
+    and ``least`` skip NULLs, so partial frames at the start and missing
+    values behave as in a direct frame aggregate.
     """
-    parts = [F.col(col)] + [F.lag(F.col(col), k).over(by_symbol()) for k in range(CHUNK, n, CHUNK)]
-    return extreme(*parts) if len(parts) > 1 else parts[0]
+    out: dict[int, Column] = {}
+    acc, covered = F.col(col), CHUNK
+    for n in sorted(windows):
+        more = [F.lag(F.col(col), k).over(by_symbol()) for k in range(covered, n, CHUNK)]
+        if more:
+            acc = extreme(acc, *more)
+        covered = max(covered, n)
+        out[n] = acc
+    return out
 
 
 def _mean(n: int, prev: bool = False) -> Column:
@@ -294,13 +303,17 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
     if "rsi" in need:
         w2.update(_growing_sums(F.col("_gain"), "_g", {0, *RSI_PERIODS}))
         w2.update(_growing_sums(F.col("_loss"), "_l", {0, *RSI_PERIODS}))
-    for n in sorted(w for w in extrema_windows if w > CHUNK):
-        w2[f"_min{n}"] = _chunked(F.least, "_cmin", n)
-        w2[f"_max{n}"] = _chunked(F.greatest, "_cmax", n)
+    long_extrema = [w for w in extrema_windows if w > CHUNK]
+    if long_extrema:
+        for n, c in _chunked(F.least, "_cmin", long_extrema).items():
+            w2[f"_min{n}"] = c
+        for n, c in _chunked(F.greatest, "_cmax", long_extrema).items():
+            w2[f"_max{n}"] = c
     if need & {"support_resistance", "level_distance"}:
-        for n in LEVEL_WINDOWS:
-            w2[f"_res{n}"] = _chunked(F.greatest, "_hmax", n)
-            w2[f"_sup{n}"] = _chunked(F.least, "_lmin", n)
+        for n, c in _chunked(F.greatest, "_hmax", LEVEL_WINDOWS).items():
+            w2[f"_res{n}"] = c
+        for n, c in _chunked(F.least, "_lmin", LEVEL_WINDOWS).items():
+            w2[f"_sup{n}"] = c
     if w2:
         df = df.withColumns(w2)
 
