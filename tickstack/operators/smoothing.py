@@ -74,24 +74,25 @@ def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
     """
     groups = block_groups(spans)
     present = F.col(value).isNotNull()
-    tmp: list[str] = []
-    for g, (block, group) in enumerate(groups):
-        blk, pos = f"_blk{g}", f"_pos{g}"
-        df = df.withColumns({blk: F.floor((F.col(ROW) - 1) / block),
-                             pos: ((F.col(ROW) - 1) % block).cast("double")})
-        in_block = (Window.partitionBy(SYMBOL, blk).orderBy(ROW)
+    positions, sums = {}, {}
+    for g, (block, _group) in enumerate(groups):
+        positions[f"_blk{g}"] = F.floor((F.col(ROW) - 1) / block)
+        positions[f"_pos{g}"] = ((F.col(ROW) - 1) % block).cast("double")
+    df = df.withColumns(positions)
+    for g, (_block, group) in enumerate(groups):
+        pos = F.col(f"_pos{g}")
+        in_block = (Window.partitionBy(SYMBOL, f"_blk{g}").orderBy(ROW)
                     .rowsBetween(Window.unboundedPreceding, 0))
-        sums = {}
         for span in group:
             b = decay(span)
-            scale = F.pow(F.lit(b), -F.col(pos))
-            back = F.pow(F.lit(b), F.col(pos))
+            scale = F.pow(F.lit(b), -pos)
+            back = F.pow(F.lit(b), pos)
             sums[f"_n{span}"] = back * F.sum(F.when(present, F.col(value) * scale)
                                              .otherwise(F.lit(0.0))).over(in_block)
             sums[f"_d{span}"] = back * F.sum(F.when(present, scale)
                                              .otherwise(F.lit(0.0))).over(in_block)
-        df = df.withColumns(sums)
-        tmp += [blk, pos, *sums]
+    df = df.withColumns(sums)
+    tmp: list[str] = [*positions, *sums]
     carries = {}
     for g, (block, group) in enumerate(groups):
         last_in_block = F.col(f"_pos{g}") == block - 1
