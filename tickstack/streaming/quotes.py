@@ -57,8 +57,9 @@ def start_quote_dedupe(spark: SparkSession, source: str, table_path: str, checkp
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each snapshot id once to a file table, however late its copies arrive.
 
-    De-duplication state keeps every id seen; on a large deployment give the
-    session the RocksDB state store so that state lives on disk.
+    De-duplication state keeps every id seen, so it grows with the feed; the
+    RocksDB state store (set by ``tickstack.session.build_session``) keeps it on
+    local disk, checkpointed with the query, instead of on the JVM heap.
     """
     stream = read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger)
     writer = (stream.dropDuplicates(["snapshot_id"]).writeStream.format("parquet")
