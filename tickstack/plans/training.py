@@ -65,7 +65,13 @@ def training_set_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def fit_and_score(spark: SparkSession, training: DataFrame,
                   params: BoostingParams = BoostingParams(),
                   model_dir: str | None = None) -> DataFrame:
-    """Fit the pooled model, save it, and return holdout predictions (persisted)."""
+    """Fit the pooled model, save it, and return holdout predictions.
+
+    With no training rows (no symbol passed the gates) there is no model and
+    the predictions are empty, so the run still answers every symbol.
+    """
+    if training.filter(F.col("split") == ops.dataset.TRAIN).limit(1).count() == 0:
+        return spark.createDataFrame([], "symbol string, trade_date date, target double, prediction double")
     model = gbt_fit(training, params)
     model.write().overwrite().save(model_dir or fresh_path(spark, "model"))
     return gbt_predict(model, training)
