@@ -54,3 +54,10 @@ def test_latest_quote_is_combined_before_the_shuffle(spark, sf001):
     lines = plan.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(symbol" in line)
     assert any("Aggregate" in line and "partial_max_by" in line for line in lines[exchange:])
+
+
+def test_request_counts_are_broadcast_to_skewed_requests(spark, sf001):
+    from tickstack.plans import forecast
+    plan = _plan(forecast.request_status(spark, sf001))
+    joins = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins), joins
