@@ -191,3 +191,16 @@ SELECT p.symbol, coalesce(q.long_name, p.symbol) AS company_name,
        coalesce(q.current_price, p.last_close) AS current_price, p.data_points
 FROM per_symbol p LEFT JOIN latest q ON q.symbol = p.symbol
 """
+
+
+def forecast_run_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the forecast job's summary with its pooled model's holdout accuracy.
+
+    One row per requested symbol that passed every gate: prices, signed
+    change, bar count, R squared and accuracy percentages, as the predictor
+    page shows them.
+    """
+    run = ticker_forecast_run(spark, data_dir).filter(F.col("status") == gate.OK)
+    summary = run.select("symbol", "current_price", "final_price", "change_pct", "data_points")
+    accuracy = run.select("symbol", "r2", "direction_accuracy", "percentage_accuracy", "overall_accuracy")
+    return format_summary(summary, accuracy)
