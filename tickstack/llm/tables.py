@@ -17,3 +17,15 @@ def held_out(doc_id: Column, folds: int) -> Column:
     """
     remainder = F.crc32(doc_id.cast("string").cast("binary")) % F.lit(folds)
     return F.coalesce(remainder == 0, F.lit(True))
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` whole rows drawn by the hash of ``key``, or all where there are no more.
+
+    The draw depends on the key alone, so a rerun or a recovered task sees the same rows.
+    """
+    total = rows.select(key).count()
+    if total <= size:
+        return rows
+    share = int(size / total * 2 ** 32)
+    return rows.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(2 ** 32)) < share)
