@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
 
 from tickstack import operators as ops
 from tickstack import sources
@@ -15,6 +16,7 @@ from tickstack.streaming import (
     start_bar_ingest, start_board_updates, start_latest_quotes, start_quote_dedupe,
     start_request_status,
 )
+from tickstack.streaming.quotes import board_table, latest_quote_table
 
 UTC = dt.timezone.utc
 
@@ -96,7 +98,7 @@ def test_quote_streams_with_restart_equal_batch(spark, tmp_path):
         _run(s)
     batch = spark.createDataFrame(rows, QUOTE_SNAPSHOTS)
     expected = sources.latest_quotes(sources.parse_payloads(batch))
-    latest = spark.read.parquet(str(tmp_path / "latest"))
+    latest = latest_quote_table(spark, str(tmp_path / "latest")).read()
     assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
     got = {r.symbol: r for r in latest.collect()}
     assert got["AAA"].snapshot_id == 2 and got["BBB"].snapshot_id == 5 and got["CCC"].current_price is None
@@ -118,7 +120,7 @@ def test_board_stream_equals_batch_snapshot(spark, tmp_path):
     _run(start)
     _land(spark, rows[2:], QUOTE_SNAPSHOTS, f"{src}/b")
     _run(start)
-    got = spark.read.parquet(str(tmp_path / "board"))
+    got = board_table(spark, str(tmp_path / "board")).read()
     latest = sources.latest_quotes(sources.parse_payloads(spark.createDataFrame(rows, QUOTE_SNAPSHOTS)))
     expected = ops.market_snapshot(board, clean, latest, "2026-12-31")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -163,3 +165,23 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
         assert rows(quarantine) == rows(sources.quarantine_bars(full))
     got = {(r.symbol, r.trade_date.day): r.close for r in tables[0][0].collect()}
     assert got[("AAA", 1)] == 10.5 and got[("AAA", 2)] == 11.0 and got[("BBB", 1)] == 5.0
+
+
+def test_stopped_upsert_loses_no_month(spark, tmp_path, monkeypatch):
+    base = [_bar("AAA", 1, 10.0, _ts(1, 21)), _bar("BBB", 2, 5.0, _ts(2, 21))]
+    batch = [_bar("AAA", 1, 10.5, _ts(5, 9)), _bar("CCC", 3, 7.0, _ts(5, 9))]
+    store = BarStore(spark, str(tmp_path / "store"))
+    store.rebuild(spark.createDataFrame(base, PRICE_BARS))
+    before = sorted(map(tuple, store.clean().collect()))
+
+    def stop(_folders):
+        raise KeyboardInterrupt("stopped after the files were written, before they replace the old ones")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store.clean_table, "_switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert(spark.createDataFrame(batch, PRICE_BARS))
+    assert sorted(map(tuple, BarStore(spark, store.path).clean().collect())) == before
+    store.upsert(spark.createDataFrame(batch, PRICE_BARS))
+    rebuilt = sources.clean_bars(spark.createDataFrame(base + batch, PRICE_BARS))
+    assert sorted(map(tuple, store.clean().collect())) == sorted(map(tuple, rebuilt.collect()))

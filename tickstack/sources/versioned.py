@@ -1,0 +1,89 @@
+"""A Parquet table whose partitions are replaced as a whole, safely against interruptions.
+
+New rows are written to a folder of their own.  Only then does a new manifest,
+which names the folder of every partition, replace the old one by a single rename.
+A job that is stopped at any point leaves the old manifest and all files it names
+in place, so readers always see a complete table and a repeated job starts over.
+Folders that no manifest names any more are kept for readers of older ones.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_MANIFEST = "manifest-"
+
+
+class VersionedTable:
+    """Table below ``path``; ``by`` names the partition column, or is None for one partition.
+
+    One job writes at a time; any number may read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str | None = None):
+        self.spark, self.path, self.schema, self.by = spark, path.rstrip("/"), schema, by
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _manifests(self) -> list[str]:
+        if not self._fs.exists(self._path(self.path)):
+            return []
+        names = [f.getPath().getName() for f in self._fs.listStatus(self._path(self.path))]
+        return sorted(n for n in names if n.startswith(_MANIFEST))
+
+    def folders(self) -> dict[str, str]:
+        """The folder of every partition in the current version, by the partition's value."""
+        names = self._manifests()
+        if not names:
+            return {}
+        stream = self._fs.open(self._path(f"{self.path}/{names[-1]}"))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _switch(self, folders: dict[str, str]) -> None:
+        names = self._manifests()
+        number = int(names[-1].removeprefix(_MANIFEST)) + 1 if names else 0
+        draft = self._path(f"{self.path}/draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft)
+        stream.write(bytearray(json.dumps(folders).encode()))
+        stream.close()
+        if not self._fs.rename(draft, self._path(f"{self.path}/{_MANIFEST}{number:012d}")):
+            raise RuntimeError(f"another job has changed {self.path}")
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The current rows, of ``parts`` only if given."""
+        folders = self.folders()
+        named = [f"{self.path}/{f}" for part, f in folders.items() if parts is None or part in parts]
+        if not named:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*named)
+
+    def replace(self, rows: DataFrame, parts: list[str] | None = None) -> None:
+        """Put ``rows`` in place of the partitions ``parts``, or of the whole table."""
+        version = f"version-{uuid.uuid4().hex}"
+        writer = rows.write
+        if self.by:
+            writer = writer.partitionBy(self.by)
+        writer.parquet(f"{self.path}/{version}")
+        kept = {} if parts is None else {p: f for p, f in self.folders().items() if p not in parts}
+        if self.by:
+            written = [f.getPath().getName() for f in self._fs.listStatus(self._path(f"{self.path}/{version}")) if f.isDirectory()]
+            new = {n.split("=", 1)[1]: f"{version}/{n}" for n in written if n.startswith(f"{self.by}=")}
+        else:
+            new = {"": version}
+        self._switch(kept | new)
+
+    def merge(self, changed: DataFrame, key: str) -> None:
+        """Replace the rows whose ``key`` is in ``changed`` by those of ``changed``; for tables of one partition."""
+        columns = self.schema.names
+        path = f"{self.path}/changed-{uuid.uuid4().hex}"
+        changed.select(*columns).write.parquet(path)  # a micro-batch can be computed only once
+        changed = self.spark.read.schema(self.schema).parquet(path)
+        stored = self.read().join(changed.select(key), key, "left_anti").select(*columns)
+        self.replace(stored.unionByName(changed))

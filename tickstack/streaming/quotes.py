@@ -7,13 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickstack.operators.joins import checked_broadcast
 from tickstack.operators.market import BOARD_LIMIT, SNAPSHOT_COLUMNS
 from tickstack.sources.quotes import LATEST_COLUMNS, parse_payloads
+from tickstack.session import fresh_path
 from tickstack.sources.schemas import QUOTE_SNAPSHOTS
+from tickstack.sources.versioned import VersionedTable
 from tickstack.streaming.common import read_folder, with_trigger
 
+BOARD_COLUMNS = ("position int, symbol string, name string, price double, change double, "
+                 "change_percent double, volume bigint, market_cap bigint")
 _FIELDS = [c for c in LATEST_COLUMNS if c != "symbol"]
 
 
@@ -29,22 +34,36 @@ def _latest_state(parsed: DataFrame, keys) -> DataFrame:
             .select(*keys, *[F.col(f"q.{c}").alias(c) for c in _FIELDS]))
 
 
+def latest_quote_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``start_latest_quotes`` keeps: one row per symbol."""
+    return VersionedTable(spark, path, parse_payloads(spark.createDataFrame([], QUOTE_SNAPSHOTS))
+                          .select(*LATEST_COLUMNS).schema)
+
+
+def board_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``start_board_updates`` keeps: one row per listed position."""
+    return VersionedTable(spark, path, StructType.fromDDL(BOARD_COLUMNS))
+
+
 def start_latest_quotes(spark: SparkSession, source: str, table_path: str, rejects_path: str,
                         checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Keep the latest-quote table (one row per symbol) current; set malformed payloads aside.
 
-    The aggregate runs in complete mode and each micro-batch overwrites the
-    table from the state, so a replayed batch rewrites the same rows.
+    Each micro-batch merges the symbols whose latest quote may have changed into a
+    versioned table (see ``latest_quote_table``), so readers always find a
+    complete one and a replayed batch gives the same rows.
     Malformed snapshots go to an append-only file sink.
     """
     parsed = parse_payloads(read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger))
 
-    def overwrite(batch, _batch_id):
-        batch.select(*LATEST_COLUMNS).coalesce(1).write.mode("overwrite").parquet(table_path)
+    table = latest_quote_table(spark, table_path)
+
+    def merge(batch, _batch_id):
+        table.merge(batch, "symbol")
 
-    latest = (_latest_state(parsed, ["symbol"]).writeStream.outputMode("complete")
-              .foreachBatch(overwrite).option("checkpointLocation", f"{checkpoint}/latest"))
+    latest = (_latest_state(parsed, ["symbol"]).writeStream.outputMode("update")
+              .foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/latest"))
     rejects = (parsed.filter(~F.col("payload_ok")).select("snapshot_id", "symbol", "captured_at")
                .writeStream.format("parquet").option("path", rejects_path)
                .option("checkpointLocation", f"{checkpoint}/rejects"))
@@ -75,15 +94,20 @@ def start_board_updates(spark: SparkSession, source: str, board: DataFrame, clea
 
     Quotes of listed symbols are joined to the board list as they arrive (a
     stream-static join against a size-checked broadcast), the latest per
-    position is kept in state, and each micro-batch rebuilds the board from
-    that state and the static clean bars of ``as_of``.
+    position is kept in state, and each micro-batch merges the changed positions
+    into a versioned table (see ``board_table``), with the clean bars of ``as_of``
+    as they were written when the stream started.
     """
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     listed = checked_broadcast(board.select("position", "symbol"), BOARD_LIMIT)
     parsed = parse_payloads(read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger))
     state = _latest_state(parsed.join(listed, "symbol"), ["position", "symbol"])
-    today = clean.filter(F.col("trade_date") == F.lit(as_of)).select("symbol", "close")
+    table = board_table(spark, table_path)
+    bars = fresh_path(spark, "board-bars")
+    (clean.filter(F.col("trade_date") == F.lit(as_of)).join(listed.select("symbol").distinct(), "symbol", "left_semi")
+     .select("symbol", "close").write.parquet(bars))
+    today = spark.read.schema("symbol string, close double").parquet(bars)
 
     def rebuild(batch, _batch_id):
         rows = batch.join(today, "symbol").select(
@@ -94,8 +118,8 @@ def start_board_updates(spark: SparkSession, source: str, board: DataFrame, clea
             F.coalesce("change_percent", F.lit(0.0)).alias("change_percent"),
             F.coalesce("volume", F.lit(0).cast("bigint")).alias("volume"),
             F.coalesce("market_cap", F.lit(0).cast("bigint")).alias("market_cap"))
-        rows.select(*SNAPSHOT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(table_path)
+        table.merge(rows.select(*SNAPSHOT_COLUMNS), "position")
 
-    writer = (state.writeStream.outputMode("complete").foreachBatch(rebuild)
+    writer = (state.writeStream.outputMode("update").foreachBatch(rebuild)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
