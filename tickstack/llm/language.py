@@ -74,10 +74,10 @@ class LanguageModel:
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
-        new = counts.keys() - self._rows.keys()
+        new = [w for w in counts if w not in self._rows]
         if len(self._rows) + len(new) > len(self._table):
             self._forget()
-            new = counts.keys() - self._rows.keys()
+            new = [w for w in counts if w not in self._rows]
         for word in new:
             score = self.unseen_word(word)
             if len(self._rows) < len(self._table):
