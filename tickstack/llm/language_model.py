@@ -29,6 +29,7 @@ ORDER = 5
 TRANSITIONS = 250_000
 FREQUENT_WORDS = 100_000
 CACHED_WORDS = 300_000
+CACHED_BYTES = 800_000
 SYMBOLS = 256
 END = b"\0"
 
@@ -84,7 +85,7 @@ class ByteModel:
                 known += cost
             if len(self._words) > CACHED_WORDS:
                 self._words.clear()
-            if len(self._bytes) > CACHED_WORDS:
+            if len(self._bytes) > CACHED_BYTES:
                 self._bytes.clear()
             self._words[word] = known
         return known
