@@ -32,7 +32,7 @@ SIMILARITY = 75  # percent of the union
 SKETCH = 64
 TREES, BRANCHES = 6, 2
 #: Values chosen in a row below a node that is too large, before its size is looked at again.
-DEPTHS = (2, 3)
+DEPTHS = (2,)
 SMALL_NODE = 64
 #: Sketches agree less than this in 1 of 10^6 pairs of similarity 0.75.
 LEAST_AGREEMENT = 0.48
@@ -95,7 +95,7 @@ def _branch(batches, depth: int) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_nodes(batches) -> Iterator[pa.RecordBatch]:
-    """Links to the first set of a node that each set agrees with; rows arrive sorted by node."""
+    """Spanning links of the sets that agree in each node; rows arrive sorted by node."""
     held_node = held_doc = None
     for batch in batches:
         node = batch.column(0).to_numpy(zero_copy_only=False)
@@ -114,10 +114,16 @@ def _compare_nodes(batches) -> Iterator[pa.RecordBatch]:
 def _agreeing(doc: np.ndarray, values: np.ndarray, nodes: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = [], []
     for low, high in nodes:
-        for i in range(low, high - 1):
-            alike = np.flatnonzero((values[i + 1:high] == values[i]).mean(axis=1) >= LEAST_AGREEMENT)
-            a.append(np.full(len(alike), doc[i]))
-            b.append(doc[i + 1:high][alike])
+        waiting = np.arange(low, high)
+        while len(waiting) > 1:
+            queue, waiting = [waiting[0]], waiting[1:]
+            while queue and len(waiting):
+                i = queue.pop()
+                alike = (values[waiting] == values[i]).mean(axis=1) >= LEAST_AGREEMENT
+                near, waiting = waiting[alike], waiting[~alike]
+                a.append(np.full(len(near), doc[i]))
+                b.append(doc[near])
+                queue.extend(near.tolist())
     empty = np.zeros(0, np.int64)
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([empty, *a])), pa.array(np.concatenate([empty, *b]))],
                                       names=["a", "b"])
