@@ -30,21 +30,39 @@ THRESHOLD = 0.3
 Rule = frozenset[tuple[str, bool, float]]
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
+def _measured(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` and ``_counts``, what the statistics of ``text`` are made of, from one pass per pattern.
+
+    The counts are a generated row, so a filter on the score stays above them;
+    below, it would repeat every pattern for every rule that uses it.
+    """
+    text = F.coalesce("text", F.lit(""))
+    without = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
+    counts = {
+        "chars": F.length(text),
+        "no_upper": without(r"\p{Lu}++"),
+        "no_letter": without(r"\p{L}++"),
+        "no_mark": without(r"[^\p{L}\p{N}\s]++"),
+        "no_digit": without(r"\p{N}++"),
+        "no_line": F.length(F.replace(text, F.lit("\n"), F.lit(""))),
+        "spaces": without(r"\S++"),
+        "repeats": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)(?=\s\1(?!\S))")),
+    }
+    return docs.select(*kept, F.explode(F.array(F.struct(*[c.alias(n) for n, c in counts.items()]))).alias("_counts"))
+
+
+def text_statistics(counts: Column) -> dict[str, Column]:
     """Statistics of a whole text, none of which grows with its length; all 0 for a NULL or empty text."""
-    text = F.coalesce(text, F.lit(""))
-    chars = F.length(text)
-    without = lambda pattern: chars - F.length(F.regexp_replace(text, pattern, ""))
-    words = F.length(F.regexp_replace(text, r"\S++", "")) + 1
-    letters = without(r"\p{L}++")
-    per = lambda part, whole: F.coalesce(part / F.nullif(whole, F.lit(0)), F.lit(0.0)).cast("double")
+    chars, words = counts["chars"], counts["spaces"] + 1
+    letters = chars - counts["no_letter"]
+    per = lambda part, whole: F.when(whole == 0, 0.0).otherwise(part / whole)
     return {
-        "upper_share": per(without(r"\p{Lu}++"), letters),
-        "mark_share": per(without(r"[^\p{L}\p{N}\s]++"), chars),
-        "digit_share": per(without(r"\p{N}++"), chars),
+        "upper_share": per(chars - counts["no_upper"], letters),
+        "mark_share": per(chars - counts["no_mark"], chars),
+        "digit_share": per(chars - counts["no_digit"], chars),
         "word_length": per(letters, words),
-        "repeat_share": per(F.regexp_count(text, F.lit(r"(?<!\S)(\S++)(?=\s\1(?!\S))")), words),
-        "line_share": per(without(r"\n++"), words),
+        "repeat_share": per(counts["repeats"], words),
+        "line_share": per(chars - counts["no_line"], words),
     }
 
 
@@ -86,7 +104,7 @@ def fit_rules(labelled: DataFrame, label: str) -> RuleEnsemble:
 
     With rows of one label only, or none, the score is that label's smoothed share.
     """
-    names = list(text_statistics(F.lit("")))
+    names = list(text_statistics(F.col("_counts")))
     rows = VectorAssembler(inputCols=names, outputCol="statistics").transform(labelled).persist()
     try:
         ones, total = rows.select(F.sum(label), F.count("*")).first()
@@ -117,8 +135,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     """
     known = hashed_sample(labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id", rows)
     joined = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    return fit_rules(joined.select(F.col("quality").cast("double").alias("label"),
-                                   *[c.alias(name) for name, c in text_statistics(F.col("text")).items()]), "label")
+    return fit_rules(_measured(joined, ["quality"]).select(
+        F.col("quality").cast("double").alias("label"),
+        *[c.alias(name) for name, c in text_statistics(F.col("_counts")).items()]), "label")
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
@@ -127,12 +146,9 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRES
     NULL and empty texts are scored by statistics of 0.  Columns of these names
     are replaced; all others are kept.
     """
-    kept = [c for c in docs.columns if c not in ("quality_score", "quality_pred", "_statistics")]
-    # The statistics are one struct, so each is computed once however many rules use it.
-    statistics = text_statistics(F.col("text"))
-    measured = docs.select(*kept, F.struct(*[c.alias(name) for name, c in statistics.items()]).alias("_statistics"))
-    score = model.score({name: F.col("_statistics")[name] for name in statistics})
-    return (measured.select(*kept, score.alias("quality_score"))
+    kept = [c for c in docs.columns if c not in ("quality_score", "quality_pred", "_counts")]
+    score = model.score(text_statistics(F.col("_counts")))
+    return (_measured(docs, kept).select(*kept, score.alias("quality_score"))
             .withColumn("quality_pred", (F.col("quality_score") >= threshold).cast("int")))
 
 
