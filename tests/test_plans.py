@@ -61,3 +61,11 @@ def test_request_counts_are_broadcast_to_skewed_requests(spark, sf001):
     plan = _plan(forecast.request_status(spark, sf001))
     joins = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins), joins
+
+
+def test_board_parses_each_listed_payload_once(spark, sf001):
+    plan = board.watchlist_filter(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1, plan
+    lines = plan.splitlines()
+    parse = next(i for i, line in enumerate(lines) if "from_json(" in line)
+    assert any("Join LeftSemi" in line for line in lines[parse:]), plan

@@ -121,3 +121,13 @@ def test_latest_bar_keeps_null_close(spark):
         "volume", F.lit(1).cast("bigint"))
     (row,) = sources.latest_bar(bars, "2026-12-31").collect()
     assert row.trade_date == dt.date(2026, 12, 31) and row.close is None
+
+
+def test_quote_payloads_must_be_one_strict_object(spark):
+    payloads = ['{"currentPrice": 1.5} junk', "{'currentPrice': 1.5}", '{"marketCap": 2.5E9, "regularMarketVolume": 1234.0} \n']
+    rows = [(i, "X", None, None, p) for i, p in enumerate(payloads)]
+    snaps = spark.createDataFrame(rows, "snapshot_id long, symbol string, captured_at timestamp, received_at timestamp, "
+                                        "payload string")
+    got = {r.snapshot_id: r for r in sources.parse_payloads(snaps).collect()}
+    assert [got[i].payload_ok for i in range(3)] == [False, False, True]
+    assert (got[2].market_cap, got[2].volume, got[0].current_price) == (2_500_000_000, 1234, None)

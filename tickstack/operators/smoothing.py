@@ -70,7 +70,9 @@ def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
     """Append ``name(span)`` = adjusted EMA of column ``value`` for each span.
 
     ``df`` needs ``symbol`` and ``_rn``, the 1-based row number in date order.
-    Rows before the first present value get NULL.
+    Rows before the first present value get NULL; a missing value repeats the mean
+    before it, however long the gap.  While all values so far are equal, the mean
+    is that value exactly, without rounding.
     """
     groups = block_groups(spans)
     present = F.col(value).isNotNull()
@@ -93,7 +95,7 @@ def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
                                              .otherwise(F.lit(0.0))).over(in_block)
     df = df.withColumns(sums)
     tmp: list[str] = [*positions, *sums]
-    carries = {}
+    carries = {"_least": F.min(value).over(up_to(0)), "_most": F.max(value).over(up_to(0))}
     for g, (block, group) in enumerate(groups):
         last_in_block = F.col(f"_pos{g}") == block - 1
         for span in group:
@@ -108,7 +110,8 @@ def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
             step = F.pow(F.lit(decay(span)), F.col(f"_pos{g}") + 1)
             num = F.col(f"_n{span}") + step * F.coalesce(F.col(f"_cn{span}"), F.lit(0.0))
             den = F.col(f"_d{span}") + step * F.coalesce(F.col(f"_cd{span}"), F.lit(0.0))
-            out[name(span)] = F.try_divide(num, den)
+            mean = F.last(F.when(present, F.try_divide(num, den)), ignorenulls=True).over(up_to(0))
+            out[name(span)] = F.when(F.col("_least") == F.col("_most"), F.col("_least")).otherwise(mean)
     return df.withColumns(out).drop(*tmp)
 
 

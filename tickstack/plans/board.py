@@ -24,13 +24,14 @@ def quotes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Board tickers with a quote, in board order."""
-    return ops.watchlist_filter(latest_quotes(spark, data_dir), board(spark, data_dir))
+    listed = board(spark, data_dir)
+    return ops.watchlist_filter(latest_quotes(spark, data_dir, listed), listed)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Board rows for tickers that traded on the as-of date and have a quote."""
-    return ops.market_snapshot(board(spark, data_dir), clean(spark, data_dir),
-                               latest_quotes(spark, data_dir), AS_OF)
+    listed = board(spark, data_dir)
+    return ops.market_snapshot(listed, clean(spark, data_dir), latest_quotes(spark, data_dir, listed), AS_OF)
 
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:

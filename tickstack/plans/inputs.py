@@ -35,8 +35,12 @@ def history(spark: SparkSession, data_dir: str, symbols: DataFrame | None = None
     return sources.period_fallback(clean(spark, data_dir), symbols, as_of, PERIOD_MONTHS)
 
 
-def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sources.latest_quotes(sources.parse_payloads(sources.quote_snapshots(spark, data_dir)))
+def latest_quotes(spark: SparkSession, data_dir: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The latest quote of every symbol, or of ``symbols`` only, whose payloads alone are then parsed."""
+    snapshots = sources.quote_snapshots(spark, data_dir)
+    if symbols is not None:
+        snapshots = snapshots.join(symbols.select("symbol"), "symbol", "left_semi")
+    return sources.latest_quotes(sources.parse_payloads(snapshots))
 
 
 def board(spark: SparkSession, data_dir: str) -> DataFrame:

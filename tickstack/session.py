@@ -14,19 +14,23 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "tickstack", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with the settings the operators assume.
 
     UTC session time keeps trade dates and delivery instants stable; AQE
     coalesces small shuffles and splits skewed ones at run time; streaming state
     (one row per symbol, or every snapshot id for de-duplication) is kept in
-    RocksDB on local disk rather than on the JVM heap.
+    RocksDB on local disk rather than on the JVM heap.  Without
+    ``shuffle_partitions`` a local session uses 8 and a cluster keeps its own setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions is None and (master or "").startswith("local["):
+        shuffle_partitions = 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (builder
-            .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

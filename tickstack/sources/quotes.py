@@ -8,7 +8,7 @@ the corrupt-record column, which is what ``payload_ok`` reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,15 +41,21 @@ def parse_payloads(snapshots: DataFrame) -> DataFrame:
 
     ``payload_ok`` is true for a non-NULL complete JSON object, ``{}`` included;
     otherwise every field is NULL.  Absent keys, JSON null and NaN give NULL.
+    Whole numbers may be written with a fraction or an exponent (``2.5E9``).
     """
     parsed = F.from_json("payload", _PAYLOAD_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                          "allowNonNumericNumbers": "true"})
-    ok = F.coalesce(F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull(), F.lit(False))
+                          "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    # The parser stops at the end of the first object and ignores what follows it.
+    closed = F.rtrim(F.col("payload"), F.lit(" \t\r\n")).endswith("}")
+    ok = F.coalesce(F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & closed, F.lit(False))
     fields = {}
     for name, key, kind in QUOTE_FIELDS:
         raw = F.col(f"_p.{key}")
-        value = raw if kind == "string" else F.expr(f"try_cast(`_p`.`{key}` AS {kind})")
+        if kind == "bigint":
+            value = F.expr(f"try_cast(try_cast(`_p`.`{key}` AS decimal(38, 6)) AS bigint)")
+        else:
+            value = raw if kind == "string" else F.expr(f"try_cast(`_p`.`{key}` AS {kind})")
         if kind == "double":
             value = nan_to_null(value)
         fields[name] = F.when(F.col("payload_ok"), value)
@@ -68,6 +74,16 @@ def scan_quotes(snapshots: DataFrame) -> DataFrame:
     return parse_payloads(snapshots).dropDuplicates(["snapshot_id"])
 
 
+def newest(fields: list[str]) -> Column:
+    """Aggregate: ``fields`` of the well-formed snapshot with the greatest ``(captured_at, snapshot_id)``.
+
+    Malformed snapshots have a NULL order, which ``max_by`` passes over.  As a
+    filter, the condition would move below the parser and parse each payload again.
+    """
+    order = F.when(F.col("payload_ok"), F.struct("captured_at", "snapshot_id"))
+    return F.max_by(F.struct(*fields), order)
+
+
 def latest_quotes(parsed: DataFrame) -> DataFrame:
     """Each symbol's well-formed snapshot with the greatest ``(captured_at, snapshot_id)``.
 
@@ -76,8 +92,5 @@ def latest_quotes(parsed: DataFrame) -> DataFrame:
     snapshots never reaches one task whole.
     """
     fields = [c for c in LATEST_COLUMNS if c != "symbol"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in fields]),
-                      F.struct(F.col("captured_at"), F.col("snapshot_id")))
-    return (parsed.filter(F.col("payload_ok"))
-            .groupBy("symbol").agg(latest.alias("q"))
+    return (parsed.groupBy("symbol").agg(newest(fields).alias("q")).filter(F.col("q").isNotNull())
             .select("symbol", *[F.col(f"q.{c}").alias(c) for c in fields]))

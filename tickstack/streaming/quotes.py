@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tickstack.operators.joins import checked_broadcast
 from tickstack.operators.market import BOARD_LIMIT, SNAPSHOT_COLUMNS
-from tickstack.sources.quotes import LATEST_COLUMNS, parse_payloads
+from tickstack.sources.quotes import LATEST_COLUMNS, newest, parse_payloads
 from tickstack.session import fresh_path
 from tickstack.sources.schemas import QUOTE_SNAPSHOTS
 from tickstack.sources.versioned import VersionedTable
@@ -28,9 +28,7 @@ def _latest_state(parsed: DataFrame, keys) -> DataFrame:
     Arrival order, lateness and repeats do not change a maximum, so the
     state is exact without a watermark; it holds one row per key.
     """
-    latest = F.max_by(F.struct(*[F.col(c) for c in _FIELDS]),
-                      F.struct(F.col("captured_at"), F.col("snapshot_id")))
-    return (parsed.filter(F.col("payload_ok")).groupBy(*keys).agg(latest.alias("q"))
+    return (parsed.groupBy(*keys).agg(newest(_FIELDS).alias("q")).filter(F.col("q").isNotNull())
             .select(*keys, *[F.col(f"q.{c}").alias(c) for c in _FIELDS]))
 
 
