@@ -115,6 +115,15 @@ def test_word_scores_match_counting_and_prefer_training_words(spark):
     assert got[1].score > got[3].score
 
 
+def test_contexts_seen_once_are_kept_among_many(spark):
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(80_000)]
+    training = spark.createDataFrame([(i, " ".join(words[i::40])) for i in range(40)], DOC)
+    unseen = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(300)]
+    docs = spark.createDataFrame([(1, " ".join(words[:300])), (2, " ".join(unseen))], DOC)
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, training).collect()}
+    assert got[1] > 0.7 * got[2]
+
+
 def test_url_rules_and_reputation(spark):
     pages = spark.createDataFrame([(1, "http://A.Example.net/en/x?q"), (2, "https://net/de"), (3, None), (4, "no scheme"),
                                    (5, "http://bad.org/x"), (6, "http://bad.org/fr/x"), (7, "http://good.org#f")],

@@ -1,9 +1,14 @@
-"""Scoring documents by prediction by partial matching (PPM) over word bytes.
+"""Scoring documents by prediction by partial matching (PPM) over bytes.
 
-The model is a trie of byte contexts.  A byte is predicted from the longest known
-context; if it was never seen there, an escape leads to the next shorter one, in
-which the bytes already ruled out are excluded.  Contexts start with their word,
-so a word always costs the same and each worker keeps the costs it has worked out.
+A byte is predicted from the longest known context; if it was never seen there, an
+escape leads to the next shorter one, in which the bytes already ruled out are
+excluded.  All contexts of the training texts count, however rare.
+
+A run is a context and the byte after it.  Documents are scored in chunks: the
+distinct runs of each chunk are dealt into buckets by the end of their context,
+where they meet the training counts of the same contexts, and their costs go back
+to the chunk.  So no task holds the whole model, and a common run is sent once a chunk.
+Only the shortest contexts, whose number has a fixed bound, are sent to every task.
 
 Word counts cover all training documents.  The most frequent words, a fixed number,
 are sent to every task; the counts of all others are joined by word.
@@ -17,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +31,15 @@ from tickstack.llm.tables import held_out, read
 from tickstack.session import fresh_path
 
 ORDER = 5
-#: Context and next byte pairs that a model holds at most, the most frequent first.
-TRANSITIONS = 250_000
+#: Runs whose context is shorter than this are known to every task: at most 256 ** SHARED.
+SHARED = 3
+BUCKETS = 1024
+CHUNK_BYTES = 4_000_000
 FREQUENT_WORDS = 100_000
 CACHED_WORDS = 300_000
-CACHED_BYTES = 800_000
 SYMBOLS = 256
 END = b"\0"
+START = b" " * ORDER
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -39,56 +47,164 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-class ByteModel:
-    """Counts of next bytes by context; half a count of every byte seen is left for new ones, the escape."""
-
-    def __init__(self, counts: dict[bytes, dict[int, int]]):
-        self.counts = counts
-        self._bytes: dict[bytes, float] = {}
-        self._words: dict[bytes, float] = {}
-
-    @classmethod
-    def from_rows(cls, rows: list[tuple[bytes, int]]) -> ByteModel:
-        counts: dict[bytes, dict[int, int]] = {}
-        for key, times in rows:
-            counts.setdefault(bytes(key[:-1]), {})[key[-1]] = times
-        return cls(counts)
-
-    def byte_log10(self, context: bytes, symbol: int) -> float:
-        """log10 of the probability of ``symbol`` after ``context``."""
-        log, excluded = 0.0, set()
-        for start in range(len(context) + 1):
-            seen = self.counts.get(context[start:])
-            if not seen:
-                continue
-            left = {s: n for s, n in seen.items() if s not in excluded} if excluded else seen
-            if not left:
-                continue
-            total = sum(left.values())
-            if symbol in left:
-                return log + math.log10((left[symbol] - 0.5) / total)
-            log += math.log10(0.5 * len(left) / total)
-            excluded.update(left)
-        return log - math.log10(max(1, SYMBOLS - len(excluded)))
-
-    def word_log10(self, word: bytes) -> float:
-        """log10 of the probability of a word and the space that ends it."""
-        known = self._words.get(word)
-        if known is None:
-            line = b" " + word + b" " if word != END else b" " + END
-            known = 0.0
-            for i in range(1, len(line)):
-                key = line[max(0, i - ORDER):i + 1]
-                cost = self._bytes.get(key)
-                if cost is None:
-                    cost = self._bytes[key] = self.byte_log10(key[:-1], key[-1])
-                known += cost
-            if len(self._words) > CACHED_WORDS:
-                self._words.clear()
-            if len(self._bytes) > CACHED_BYTES:
-                self._bytes.clear()
-            self._words[word] = known
-        return known
+def _line(words: list[bytes]) -> bytes:
+    """A document's byte stream: each word ends in a space, and more than one space stands only at the start."""
+    return START + b"".join([w + b" " for w in words]) + END
+
+
+def _runs(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends at each byte after ``START``, the last byte lowest, and where each line's runs begin."""
+    data = np.frombuffer(b"".join(lines), np.uint8)
+    lengths = np.array([len(line) for line in lines])
+    runs = np.zeros(len(data), np.int64)
+    for back in range(ORDER + 1):
+        runs[back:] |= data[:len(data) - back].astype(np.int64) << 8 * back
+    # Contexts begin with the space before their word.
+    place = np.arange(len(data))
+    spaces = np.maximum.accumulate(np.where(data == 32, place, 0))
+    runs &= (1 << 8 * np.minimum(place - np.append(0, spaces[:-1]) + 1, ORDER + 1)) - 1
+    starts = np.cumsum(lengths) - lengths
+    predicted = np.ones(len(data), bool)
+    predicted[(starts[:, None] + np.arange(ORDER)).ravel()] = False
+    return runs[predicted], starts - ORDER * np.arange(len(lines))
+
+
+def _shortened(runs: np.ndarray, order: int) -> np.ndarray:
+    return runs & ((1 << 8 * (order + 1)) - 1)
+
+
+def _summed(runs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, and their sums."""
+    order = np.argsort(runs, kind="stable")
+    runs, first = np.unique(runs[order], return_index=True)
+    return runs, np.add.reduceat(times[order], first) if len(first) else times
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys, 0 for missing ones; ``keys`` are in order from -1 up."""
+    at = np.searchsorted(keys, wanted, "right") - 1
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+class ContextCounts:
+    """Counts of the runs of one order, and by context: all runs, distinct ones, and how often the
+    same bytes follow the next shorter context."""
+
+    def __init__(self, runs: np.ndarray, times: np.ndarray, order: int, shorter: ContextCounts | None):
+        self.runs, self.times = np.append(-1, runs), np.append(0, times)
+        self.contexts, first = np.unique(self.runs >> 8, return_index=True)
+        self.total = np.add.reduceat(self.times, first)
+        self.distinct = np.diff(np.append(first, len(self.runs)))
+        self.excluded = (np.zeros(len(first), np.int64) if shorter is None else np.add.reduceat(
+            _found(shorter.runs, shorter.times, _shortened(self.runs, order - 1)), first))
+
+
+def context_counts(runs: np.ndarray, times: np.ndarray, known: list[ContextCounts], orders: int) -> list[ContextCounts]:
+    """``known`` and the counts of the next longer contexts, up to ``orders`` in all."""
+    known = list(known)
+    for order in range(len(known), orders):
+        known.append(ContextCounts(*_summed(_shortened(runs, order), times), order, known[-1] if known else None))
+    return known
+
+
+def run_costs(wanted: np.ndarray, orders: list[ContextCounts]) -> np.ndarray:
+    """log10 of the probability of each run's last byte after its context.
+
+    Half a count of every byte seen is left for new ones, the escape.  Bytes seen
+    after a context were also seen after its shorter ones, so what is excluded
+    there follows from the next longer context alone.
+    """
+    costs, open_ = np.zeros(len(wanted)), np.ones(len(wanted), bool)
+    distinct = excluded = np.zeros(len(wanted), np.int64)
+    for order in range(len(orders) - 1, -1, -1):
+        counts, runs = orders[order], _shortened(wanted, order)
+        times = _found(counts.runs, counts.times, runs)
+        total = _found(counts.contexts, counts.total, runs >> 8) - excluded
+        seen = _found(counts.contexts, counts.distinct, runs >> 8)
+        hit = open_ & (times > 0)
+        costs[hit] += np.log10((times[hit] - 0.5) / total[hit])
+        open_ &= ~hit
+        escape = open_ & (seen > distinct)
+        costs[escape] += np.log10(0.5 * (seen - distinct)[escape] / total[escape])
+        distinct, excluded = seen, _found(counts.contexts, counts.excluded, runs >> 8)
+    costs[open_] -= np.log10(np.maximum(1, SYMBOLS - distinct[open_]))
+    return costs
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for the 8-byte numbers between each two bounds."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((8 * bounds).astype(np.int32)),
+                                                                pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column, kind=np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _dealt(lines: list[bytes], chunk: int | None) -> pa.RecordBatch:
+    """The distinct runs of some lines and their counts by bucket; all runs that share ``SHARED`` context bytes share it."""
+    runs, times = np.unique(_runs(lines)[0], return_counts=True)
+    bucket = ((runs >> 8 & (1 << 8 * SHARED) - 1) * 0x9E3779B1 & 0xFFFFFFFF) * BUCKETS >> 32
+    order = np.argsort(bucket, kind="stable")
+    buckets, first = np.unique(bucket[order], return_index=True)
+    bounds = np.append(first, len(runs))
+    counts = _packed(times[order].astype(np.int64), bounds) if chunk is None else pa.nulls(len(buckets), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array([chunk] * len(buckets), pa.int64()),
+                                       _packed(runs[order], bounds), counts], names=["bucket", "chunk", "runs", "times"])
+
+
+DEALT = "bucket int, chunk long, runs binary, times binary"
+
+
+def _training_runs(batches) -> Iterator[pa.RecordBatch]:
+    lines, size = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            lines.append(_line(tokens(text.as_py())))
+            size += len(lines[-1])
+            if size > CHUNK_BYTES:
+                yield _dealt(lines, None)
+                lines, size = [], 0
+    if lines:
+        yield _dealt(lines, None)
+
+
+def _chunk_runs(batches) -> Iterator[pa.RecordBatch]:
+    lines, last = [], None
+    for batch in batches:
+        for chunk, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if lines and chunk != last:
+                yield _dealt(lines, last)
+                lines = []
+            lines.append(line)
+            last = chunk
+    if lines:
+        yield _dealt(lines, last)
+
+
+def _shared_runs(batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs, times = _summed(_shortened(_unpacked(batch.column(0)), SHARED - 1), _unpacked(batch.column(1)))
+        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(times)], names=["run", "times"])
+
+
+def _bucket_costs(rows: pa.Table, shared: list[ContextCounts]) -> pa.Table:
+    """The costs of the runs that each chunk sent to a bucket."""
+    learned, asked = rows.filter(pc.is_null(rows["chunk"])), rows.filter(pc.is_valid(rows["chunk"]))
+    runs = _unpacked(asked["runs"])
+    wanted = np.unique(runs)
+    orders = context_counts(_unpacked(learned["runs"]), _unpacked(learned["times"]), shared, ORDER + 1)
+    costs = run_costs(wanted, orders)[np.searchsorted(wanted, runs)]
+    bounds = np.append(0, np.cumsum(pc.binary_length(asked["runs"]).to_numpy() // 8))
+    return pa.table([asked["chunk"], asked["runs"], _packed(costs, bounds)], names=["chunk", "runs", "costs"])
+
+
+def _chunk_scores(lines: pa.Table, costs: pa.Table) -> pa.Table:
+    known, first = np.unique(_unpacked(costs["runs"]), return_index=True)
+    values = _unpacked(costs["costs"], np.float64)[first]
+    runs, starts = _runs(lines["line"].to_pylist())
+    scores = np.add.reduceat(values[np.searchsorted(known, runs)], starts) if len(starts) else np.zeros(0)
+    return pa.table([lines["row"], pa.array(scores, pa.float64())], names=["row", "score"])
 
 
 def _count_words(batches) -> Iterator[pa.RecordBatch]:
@@ -109,46 +225,26 @@ def _count_words(batches) -> Iterator[pa.RecordBatch]:
     yield handed_on()
 
 
-def _count_transitions(batches) -> Iterator[pa.RecordBatch]:
-    """Counts of every run of up to ``ORDER`` bytes of a word and the byte after it."""
-    for batch in batches:
-        words = [b" " + w + (b" " if w != END else b"") for w in batch.column(0).to_pylist()]
-        if not words:
-            continue
-        data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
-        lengths = np.array([len(w) for w in words])
-        times = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), lengths)
-        place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        key = np.zeros(len(data), np.uint64)
-        found: list[tuple[bytes, int]] = []
-        for order in range(ORDER + 1):
-            key[order:] |= data[:len(data) - order] << np.uint64(8 * order)
-            inside = (place >= order) & (place > 0)  # the space before a word is never predicted
-            runs, at = np.unique(key[inside], return_inverse=True)
-            sums = np.bincount(at, times[inside]).astype(np.int64)
-            octets = runs.astype(">u8").tobytes()
-            found += [(octets[8 * i + 7 - order:8 * i + 8], n) for i, n in enumerate(sums.tolist())]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.binary()),
-                                          pa.array([n for _, n in found], pa.int64())], names=["run", "times"])
-
-
 def _word_key(word: bytes) -> int:
     import xxhash
 
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def _score(batches, model, frequent) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 40
+def _count(batches, frequent) -> Iterator[pa.RecordBatch]:
+    """Each document's byte stream, the chunk it belongs to, and its sums over frequent words."""
+    row = chunk = TaskContext.get().partitionId() << 40
+    size = 0
     for batch in batches:
         out = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts = Counter(tokens(text.as_py()))
+            words = tokens(text.as_py())
+            line = _line(words)
+            counts = Counter(words)
             counts[END] += 1
-            score = base = 0.0
+            base = 0.0
             known, rare, rare_times = 0, [], []
             for word, times in counts.items():
-                score += times * model.word_log10(word)
                 count = frequent.get(word)
                 if count is None:
                     rare.append(_word_key(word))
@@ -156,13 +252,30 @@ def _score(batches, model, frequent) -> Iterator[pa.RecordBatch]:
                 else:
                     known += times
                     base += times * math.log10(count + 0.1)
-            out.append((row, doc_id, sum(counts.values()), known, base, score, rare, rare_times))
+            if size > CHUNK_BYTES:
+                chunk, size = row, 0
+            size += len(line)
+            out.append((row, chunk, doc_id, line, len(words) + 1, known, base, rare, rare_times))
             row += 1
         if out:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(),
                      pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                             names=["row", "doc_id", "n_tokens", "known", "base", "score", "rare", "times"])
+                                             names=["row", "chunk", "doc_id", "line", "n_tokens", "known", "base", "rare", "times"])
+
+
+def _byte_scores(lines: DataFrame, training: DataFrame) -> DataFrame:
+    """The byte model's score of every row of ``lines`` (``chunk``, ``row``, ``line``)."""
+    spark = lines.sparkSession
+    path = fresh_path(spark, "runs")
+    training.select("text").mapInArrow(_training_runs, DEALT).write.parquet(path)
+    learned = spark.read.schema(DEALT).parquet(path)
+    short = (learned.select("runs", "times").mapInArrow(_shared_runs, "run long, times long")
+             .groupBy("run").agg(F.sum("times").alias("times")).toArrow())
+    shared = spark.sparkContext.broadcast(context_counts(short["run"].to_numpy(), short["times"].to_numpy(), [], SHARED))
+    costs = (learned.union(lines.select("chunk", "line").mapInArrow(_chunk_runs, DEALT)).groupBy("bucket")
+             .applyInArrow(lambda rows: _bucket_costs(rows, shared.value), "chunk long, runs binary, costs binary"))
+    return lines.groupBy("chunk").cogroup(costs.groupBy("chunk")).applyInArrow(_chunk_scores, "row long, score double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -180,25 +293,23 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
      .groupBy("word").agg(F.sum("times").alias("times")).write.parquet(path))
     words = spark.read.schema("word binary, times long").parquet(path)
     distinct, total = words.select(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-    runs = (words.mapInArrow(_count_transitions, "run binary, times long").groupBy("run").agg(F.sum("times").alias("times"))
-            .orderBy(F.desc("times"), "run").limit(TRANSITIONS))
-    model = spark.sparkContext.broadcast(ByteModel.from_rows([tuple(r) for r in runs.collect()]))
     top = words.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).collect()
     frequent = spark.sparkContext.broadcast({bytes(r.word): r.times for r in top})
 
-    scored = fresh_path(spark, "scores")
+    counted = fresh_path(spark, "counted")
     (docs.select("doc_id", "text")
-     .mapInArrow(lambda batches: _score(batches, model.value, frequent.value),
-                 "row long, doc_id long, n_tokens long, known long, base double, score double, "
-                 "rare array<long>, times array<long>").write.parquet(scored))
-    parts = spark.read.parquet(scored)
+     .mapInArrow(lambda batches: _count(batches, frequent.value),
+                 "row long, chunk long, doc_id long, line binary, n_tokens long, known long, base double, "
+                 "rare array<long>, times array<long>").write.parquet(counted))
+    parts = spark.read.parquet(counted)
+    scores = _byte_scores(parts.select("chunk", "row", "line"), training)
     keyed = words.mapInArrow(_key_words, "rare long, count long")
     rare = (parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select("row", "word.*")
             .join(keyed, "rare", "left")
             .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("rare_known"),
                                 F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("rare_base")))
     divisor = math.log10(total + 0.1 * (distinct + 1))
-    return (parts.drop("rare", "times").join(rare, "row", "left")
+    return (parts.drop("chunk", "line", "rare", "times").join(scores, "row").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * divisor).alias("base_score"),
