@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -124,6 +125,36 @@ def test_contexts_seen_once_are_kept_among_many(spark):
     assert got[1] > 0.7 * got[2]
 
 
+def _byte_stream(text):
+    return b" " * 5 + b"".join(w + b" " for w in (text or "").lower().encode().split()) + b"\0"
+
+
+def test_byte_scores_equal_a_plain_model_of_whole_texts(spark, texts):
+    seen = defaultdict(Counter)
+    for line in map(_byte_stream, texts[::2]):
+        for i in range(5, len(line)):
+            for order in range(6):
+                seen[line[i - order:i]][line[i]] += 1
+
+    def cost(context, byte):
+        log, excluded = 0.0, set()
+        for start in range(6):
+            left = {b: n for b, n in seen[context[start:]].items() if b not in excluded}
+            if byte in left:
+                return log + math.log10((left[byte] - 0.5) / sum(left.values()))
+            log += math.log10(0.5 * len(left) / sum(left.values())) if left else 0.0
+            excluded |= set(left)
+        return log - math.log10(256 - len(excluded))
+
+    asked = [*texts, " ".join(reversed(texts[0].split())), "Zoë 東京 cab"]
+    docs = spark.createDataFrame(list(enumerate(asked)), DOC)
+    training = spark.createDataFrame(list(enumerate(texts))[::2], DOC)
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, training).collect()}
+    for i, line in enumerate(map(_byte_stream, asked)):
+        assert got[i] == pytest.approx(sum(cost(line[j - 5:j], line[j]) for j in range(5, len(line))))
+    assert got[0] > got[len(texts)] + 1  # the same words in another order
+
+
 def test_url_rules_and_reputation(spark):
     pages = spark.createDataFrame([(1, "http://A.Example.net/en/x?q"), (2, "https://net/de"), (3, None), (4, "no scheme"),
                                    (5, "http://bad.org/x"), (6, "http://bad.org/fr/x"), (7, "http://good.org#f")],

@@ -2,7 +2,8 @@
 
 A byte is predicted from the longest known context; if it was never seen there, an
 escape leads to the next shorter one, in which the bytes already ruled out are
-excluded.  All contexts of the training texts count, however rare.
+excluded.  All contexts of the training texts count, however rare, and they run
+across spaces into the words before, so the order of words matters.
 
 A run is a context and the byte after it.  Documents are scored in chunks: the
 distinct runs of each chunk are dealt into buckets by the end of their context,
@@ -59,10 +60,6 @@ def _runs(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     runs = np.zeros(len(data), np.int64)
     for back in range(ORDER + 1):
         runs[back:] |= data[:len(data) - back].astype(np.int64) << 8 * back
-    # Contexts begin with the space before their word.
-    place = np.arange(len(data))
-    spaces = np.maximum.accumulate(np.where(data == 32, place, 0))
-    runs &= (1 << 8 * np.minimum(place - np.append(0, spaces[:-1]) + 1, ORDER + 1)) - 1
     starts = np.cumsum(lengths) - lengths
     predicted = np.ones(len(data), bool)
     predicted[(starts[:, None] + np.arange(ORDER)).ravel()] = False
