@@ -174,3 +174,11 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     rows += [(8, None, None), (9, "http://h/", f"<article><h1>A</h1>in<b>li</b>ne<br>b<header>no</header>{shared}</article>out")]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"Unique{i} & so" for i in range(4)}, 8: "", 9: f"A inline b {shared}"}
+
+
+def test_hosts_without_outcomes_follow_their_domain(spark):
+    pages = spark.createDataFrame([(1, "http://new.bad.org/x"), (2, "http://new.good.org/x")], "page_id long, url string")
+    outcomes = spark.createDataFrame([(f"http://{h}{i % 5}.{d}.org/{i}", int(d == "bad")) for d in ("bad", "good")
+                                      for h in "ab" for i in range(50)], "url string, bad int")
+    got = {r.page_id: r.verdict for r in urls.filter_urls(pages, outcomes).collect()}
+    assert got == {1: "block", 2: "allow"}

@@ -86,10 +86,11 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float
     longest fitting rule decides; without one, the host is blocked when the
     lower bound of its bad share exceeds ``limit``.  A NULL url or one without
     ``://`` has an empty host and path, fits no rule and is judged like a host of
-    that name; a host without outcomes is allowed.  Repeated rows are each judged.
+    that name; a host without outcomes follows its domain.  Repeated rows are each judged.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    blocked = (host_reputation(outcomes.select(host_of(F.col("url")).alias("host"), "bad"))
+    known = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
+    blocked = (host_reputation(known.union(judged.select("host", F.lit(None).cast("long"))))
                .filter(F.col("bad_bound") > limit).select("host", F.lit("block").alias("judged")))
     text, verdict = matched_rule(F.col("host"), F.col("path"), rules)
     return (judged.join(blocked, "host", "left")
