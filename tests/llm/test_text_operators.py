@@ -182,3 +182,12 @@ def test_hosts_without_outcomes_follow_their_domain(spark):
                                       for h in "ab" for i in range(50)], "url string, bad int")
     got = {r.page_id: r.verdict for r in urls.filter_urls(pages, outcomes).collect()}
     assert got == {1: "block", 2: "allow"}
+
+
+def test_domains_below_suffixes_of_two_labels(spark):
+    pages = spark.createDataFrame([(1, "http://b.spam.co.uk/"), (2, "http://b.fine.co.uk/"), (3, "http://new.co.uk/")],
+                                  "page_id long, url string")
+    outcomes = spark.createDataFrame([(f"http://a{i % 5}.{d}.co.uk/{i}", int(d == "spam")) for d in ("spam", "fine", "good")
+                                      for i in range(50)], "url string, bad int")
+    got = {r.page_id: r.verdict for r in urls.filter_urls(pages, outcomes).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow"}

@@ -23,6 +23,14 @@ DEVIATIONS = 1.64
 #: Least and greatest weight of a prior, in pages.
 PRIOR_PAGES = (2.0, 1000.0)
 LEVELS = ("suffix", "domain", "host")
+#: Suffixes of several labels below which domains are registered; all others have one label.
+SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "ar": "com gob net org", "au": "com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org", "id": "ac co go or web", "il": "ac co gov net org", "in": "ac co gov net org",
+    "jp": "ac co ed go gr ne or", "kr": "ac co go ne or", "mx": "com edu gob net org", "my": "com edu gov net org",
+    "nz": "ac co govt net org", "pl": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go in or",
+    "tr": "com edu gov net org", "tw": "com edu gov net org", "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc sch", "za": "ac co gov net org"}.items() for kind in kinds.split())
 
 
 def host_of(url: Column) -> Column:
@@ -45,18 +53,24 @@ def matched_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return text, verdict
 
 
-def _level_keys(host: Column) -> list[Column]:
-    return [F.substring_index(host, ".", -1).alias("suffix"), F.substring_index(host, ".", -2).alias("domain"),
-            host.alias("host")]
+def _level_keys(host: Column, suffixes=SUFFIXES) -> list[Column]:
+    suffix, domain = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        end = F.substring_index(host, ".", -labels)
+        listed = end.isin([s for s in suffixes if s.count(".") + 1 == labels])
+        suffix = F.when(listed, end).otherwise(suffix)
+        domain = F.when(listed, F.substring_index(host, ".", -labels - 1)).otherwise(domain)
+    return [suffix.alias("suffix"), domain.alias("domain"), host.alias("host")]
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes=SUFFIXES) -> DataFrame:
     """Posterior share of bad pages per host of ``outcomes`` (``host``, ``bad`` 0 or 1): mean and lower bound.
 
-    NULL outcomes are left out, so a host known only by them follows its domain.
+    NULL outcomes are left out, so a host known only by them follows its domain,
+    which has one label more than its suffix; ``suffixes`` lists those of several labels.
     """
     counts = (outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.count("bad").alias("pages"))
-              .select(*_level_keys(F.col("host")), F.coalesce("bad", F.lit(0)).cast("double").alias("bad"), "pages"))
+              .select(*_level_keys(F.col("host"), suffixes), F.coalesce("bad", F.lit(0)).cast("double").alias("bad"), "pages"))
     totals = counts.agg(F.sum("bad"), F.sum("pages")).first()
     overall = ((totals[0] or 0.0) + 1) / ((totals[1] or 0) + 2)
     groups = None
@@ -79,7 +93,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return groups.select("host", F.col("mean").alias("bad_share"), F.col("bound").alias("bad_bound"))
 
 
-def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float = BAD_LIMIT) -> DataFrame:
+def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float = BAD_LIMIT,
+                suffixes=SUFFIXES) -> DataFrame:
     """Judge the url of every row of ``pages`` (``page_id``, ``url``): ``allow`` or ``block``.
 
     ``outcomes`` gives ``url`` and ``bad`` (0, 1 or NULL) of known pages.  The
@@ -90,7 +105,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     known = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
-    blocked = (host_reputation(known.union(judged.select("host", F.lit(None).cast("long"))))
+    blocked = (host_reputation(known.union(judged.select("host", F.lit(None).cast("long"))), suffixes)
                .filter(F.col("bad_bound") > limit).select("host", F.lit("block").alias("judged")))
     text, verdict = matched_rule(F.col("host"), F.col("path"), rules)
     return (judged.join(blocked, "host", "left")
