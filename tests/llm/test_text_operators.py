@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tickstack.llm import decontamination, language, language_model, near_duplicates, quality, search, urls
-from tickstack.llm.main_text import main_text
+from tickstack.llm.main_text import main_text, page_blocks
 from tickstack.llm.shingles import word_hashes
 
 DOC = "doc_id long, text string"
@@ -191,3 +191,12 @@ def test_domains_below_suffixes_of_two_labels(spark):
                                       for i in range(50)], "url string, bad int")
     got = {r.page_id: r.verdict for r in urls.filter_urls(pages, outcomes).collect()}
     assert got == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_wrappers_named_like_boilerplate_keep_their_article():
+    teaser = "<div class='related'><article>teaser</article></div><div class=comment><article>reply</article></div>"
+    for name in ("content has-sidebar", "sidebar", "share-price", "header"):
+        page = f"<body><div class='menu'>m</div><div class='{name}'><script>'</div>'</script><article>Text</article></div>{teaser}"
+        assert page_blocks(page) == (["Text"], True)
+        assert page_blocks(f"<main><div id='{name}'><article>Text</article></div></main>{teaser}") == (["Text"], True)
+    assert page_blocks("<div class='page no-sidebar'>Text</div><div class='site-footer'>f</div>") == (["Text"], False)
