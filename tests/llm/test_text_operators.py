@@ -200,3 +200,13 @@ def test_wrappers_named_like_boilerplate_keep_their_article():
         assert page_blocks(page) == (["Text"], True)
         assert page_blocks(f"<main><div id='{name}'><article>Text</article></div></main>{teaser}") == (["Text"], True)
     assert page_blocks("<div class='page no-sidebar'>Text</div><div class='site-footer'>f</div>") == (["Text"], False)
+
+
+def test_near_copies_of_an_article_on_one_host_keep_its_text(spark):
+    footer = "these words stand below every page of the host"
+    article = _words(80)
+    texts = [" ".join([*article[:40], f"edit{i}", *article[40:]]) for i in range(4)]
+    texts += [" ".join(_words(60)) for _ in range(3)]
+    rows = [(i, "http://h/", f"<p>{text}</p><div>{footer}</div>") for i, text in enumerate(texts)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts))
