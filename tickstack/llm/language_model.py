@@ -18,6 +18,7 @@ are sent to every task; the counts of all others are joined by word.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -129,13 +130,14 @@ def run_costs(wanted: np.ndarray, orders: list[ContextCounts]) -> np.ndarray:
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value for the 8-byte numbers between each two bounds."""
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((8 * bounds).astype(np.int32)),
-                                                                pa.py_buffer(np.ascontiguousarray(values))])
+    """One compressed value for the 8-byte numbers between each two bounds, like bytes of all numbers side by side."""
+    octets = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)
+    return pa.array([zlib.compress(octets[a:b].T.tobytes(), 1) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
 
 
-def _unpacked(column, kind=np.int64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpacked(column, kind=np.int64) -> list[np.ndarray]:
+    return [np.empty(0, kind), *(np.ascontiguousarray(np.frombuffer(zlib.decompress(v), np.uint8).reshape(8, -1).T)
+                                 .view(kind).ravel() for v in column.to_pylist())]
 
 
 def _dealt(lines: list[bytes], chunk: int | None) -> pa.RecordBatch:
@@ -181,24 +183,27 @@ def _chunk_runs(batches) -> Iterator[pa.RecordBatch]:
 
 def _shared_runs(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs, times = _summed(_shortened(_unpacked(batch.column(0)), SHARED - 1), _unpacked(batch.column(1)))
+        runs, times = _summed(_shortened(np.concatenate(_unpacked(batch.column(0))), SHARED - 1),
+                              np.concatenate(_unpacked(batch.column(1))))
         yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(times)], names=["run", "times"])
 
 
 def _bucket_costs(rows: pa.Table, shared: list[ContextCounts]) -> pa.Table:
     """The costs of the runs that each chunk sent to a bucket."""
     learned, asked = rows.filter(pc.is_null(rows["chunk"])), rows.filter(pc.is_valid(rows["chunk"]))
-    runs = _unpacked(asked["runs"])
+    parts = _unpacked(asked["runs"])
+    runs = np.concatenate(parts)
     wanted = np.unique(runs)
-    orders = context_counts(_unpacked(learned["runs"]), _unpacked(learned["times"]), shared, ORDER + 1)
+    orders = context_counts(np.concatenate(_unpacked(learned["runs"])), np.concatenate(_unpacked(learned["times"])),
+                            shared, ORDER + 1)
     costs = run_costs(wanted, orders)[np.searchsorted(wanted, runs)]
-    bounds = np.append(0, np.cumsum(pc.binary_length(asked["runs"]).to_numpy() // 8))
+    bounds = np.cumsum([len(part) for part in parts])
     return pa.table([asked["chunk"], asked["runs"], _packed(costs, bounds)], names=["chunk", "runs", "costs"])
 
 
 def _chunk_scores(lines: pa.Table, costs: pa.Table) -> pa.Table:
-    known, first = np.unique(_unpacked(costs["runs"]), return_index=True)
-    values = _unpacked(costs["costs"], np.float64)[first]
+    known, first = np.unique(np.concatenate(_unpacked(costs["runs"])), return_index=True)
+    values = np.concatenate(_unpacked(costs["costs"], np.float64))[first]
     runs, starts = _runs(lines["line"].to_pylist())
     scores = np.add.reduceat(values[np.searchsorted(known, runs)], starts) if len(starts) else np.zeros(0)
     return pa.table([lines["row"], pa.array(scores, pa.float64())], names=["row", "score"])
