@@ -3,6 +3,15 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from tickstack.operators.indicators import FEATURE_NAMES
+
+
+def wide(table) -> pd.DataFrame:
+    """A feature table with a column for each feature."""
+    frame = table.toPandas()
+    values = np.array([[np.nan if x is None else x for x in row] for row in frame.features], float)
+    return pd.concat([frame.drop(columns="features"), pd.DataFrame(values, columns=FEATURE_NAMES)], axis=1)
+
 
 def to_pandas(df) -> pd.DataFrame:
     return df.toPandas()

@@ -3,7 +3,7 @@
 from tickstack.operators.indicators import FEATURE_NAMES, GROUPS, group_columns, technical_features
 from tickstack.operators.smoothing import with_adjusted_ema
 from tickstack.operators.features import (
-    extend_feature_table, feature_table, gap_fill, invalid_features, latest_rows,
+    feature_table, gap_fill, invalid_features, latest_rows,
 )
 from tickstack.operators.dataset import (
     chrono_split, feature_rows, next_close_label, shared_cutoff_split, standardize, training_rows,
@@ -21,7 +21,7 @@ from tickstack.operators.eligibility import (
 
 __all__ = [
     "FEATURE_NAMES", "GROUPS", "group_columns", "technical_features", "with_adjusted_ema",
-    "extend_feature_table", "feature_table", "gap_fill", "invalid_features", "latest_rows",
+    "feature_table", "gap_fill", "invalid_features", "latest_rows",
     "chrono_split", "feature_rows", "next_close_label", "shared_cutoff_split", "standardize",
     "training_rows", "accuracy_metrics", "accuracy_report", "stand_in_scores", "with_grades",
     "clipped_path", "forecast_band", "forecast_dates", "forecast_summary", "forecast_table",

@@ -68,25 +68,3 @@ def latest_rows(table: DataFrame) -> DataFrame:
     return (table.groupBy("symbol").agg(latest.alias("r"))
             .select("symbol", *[F.col(f"r.{c}").alias(c) for c in rest]))
 
-
-def extend_feature_table(stored: DataFrame, clean: DataFrame, new_from, new_through,
-                         backfill: bool = True) -> DataFrame:
-    """Feature rows for bars dated ``new_from`` .. ``new_through``, stored rows untouched.
-
-    Each symbol's history keeps the start of its stored rows (a symbol without
-    stored rows starts at its first new bar) and runs through its new bars;
-    the result holds only the new rows, computed over that extended history,
-    so forward filling reaches back into stored days.  ``clean`` is the clean
-    bars table the stored rows were built from.
-    """
-    lo = F.lit(new_from).cast("date")
-    hi = F.lit(new_through).cast("date")
-    new_bars = clean.filter(F.col("trade_date").between(lo, hi))
-    starts = stored.groupBy("symbol").agg(F.min("trade_date").alias("_start"))
-    touched = (new_bars.groupBy("symbol").agg(F.min("trade_date").alias("_first_new"))
-               .join(starts, "symbol", "left")
-               .select("symbol", F.coalesce("_start", "_first_new").alias("_start")))
-    history = (clean.join(touched, "symbol")
-               .filter((F.col("trade_date") >= F.col("_start")) & (F.col("trade_date") <= hi)))
-    table = feature_table(history, backfill)
-    return table.filter(F.col("trade_date").between(lo, hi))

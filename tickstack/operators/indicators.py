@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.functions.columns import flag, safe_div
-from tickstack.operators.smoothing import ema_column, with_adjusted_ema
+from tickstack.operators.smoothing import with_adjusted_ema
 from tickstack.operators.windows import (
-    DATE, ROW, by_symbol, running, trailing, up_to,
+    DATE, ROW, by_symbol, once, running, trailing, up_to,
 )
 
 # Default parameters of the indicator set.
@@ -175,7 +175,32 @@ def _mean(n: int, prev: bool = False) -> Column:
     return F.col(f"_avgp{n}" if prev else f"_avg{n}")
 
 
-def technical_features(bars: DataFrame, groups=None) -> DataFrame:
+def close_mean_spans(need) -> list[int]:
+    """Spans of the exponential means of the close that the groups ``need`` use."""
+    spans: set[int] = set()
+    if need & {"ema", "price_ema_ratio"}:
+        spans |= set(EMA_SPANS)
+    if "macd" in need:
+        spans |= {MACD_FAST, MACD_SLOW}
+    return sorted(spans)
+
+
+def with_exponential_means(df: DataFrame, need, close_state: str | None = None,
+                           signal_state: str | None = None) -> DataFrame:
+    """Append the means (``_ema<span>``, ``_macd``, ``_macd_signal``) that the groups ``need`` use.
+
+    The state columns carry on from earlier rows, see ``with_adjusted_ema``.
+    """
+    spans = close_mean_spans(need)
+    if spans:
+        df = with_adjusted_ema(df, "close", spans, lambda s: f"_ema{s}", close_state)
+    if "macd" in need:
+        df = df.withColumn("_macd", F.col(f"_ema{MACD_FAST}") - F.col(f"_ema{MACD_SLOW}"))
+        df = with_adjusted_ema(df, "_macd", [MACD_SIGNAL], lambda _s: "_macd_signal", signal_state)
+    return df
+
+
+def technical_features(bars: DataFrame, groups=None, smoothed: bool = False) -> DataFrame:
     """Append the columns of the requested indicator groups (all by default).
 
     Input rows must be unique per ``(symbol, trade_date)``; every input row
@@ -184,27 +209,28 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
     Long frames are never re-aggregated row by row: means come from exact
     growing sums, long extremes from chunk extremes and lags; only short or
     numerically delicate frames (deviations, slopes) use sliding aggregates.
+
+    With ``smoothed``, ``bars`` brings its row numbers and exponential means along.
     """
     groups = list(GROUPS) if groups is None else list(groups)
     unknown = set(groups) - set(GROUPS)
     if unknown:
         raise ValueError(f"unknown indicator groups {sorted(unknown)}")
+    df = bars
+    if not smoothed:
+        # Stage 0: exponential means (their own block windows, then one carry pass).
+        df = with_exponential_means(bars.withColumn(ROW, F.row_number().over(by_symbol())), set(groups))
+    *passes, features = once(("features", tuple(groups)), lambda: _feature_passes(groups))
+    for columns in passes:
+        if columns:
+            df = df.withColumns(columns)
+    return df.select(*bars.columns, *features)
+
+
+def _feature_passes(groups: list[str]) -> list:
+    """The helper columns of each pass over the bars, then the features of ``groups``."""
     need = set(groups)
     C, _O, H, L, V = _bar_cols()
-    keep = bars.columns
-    df = bars.withColumn(ROW, F.row_number().over(by_symbol()))
-
-    # Stage 0: exponential means (their own block windows, then one carry pass).
-    spans: set[int] = set()
-    if need & {"ema", "price_ema_ratio"}:
-        spans |= set(EMA_SPANS)
-    if "macd" in need:
-        spans |= {MACD_FAST, MACD_SLOW}
-    if spans:
-        df = with_adjusted_ema(df, "close", sorted(spans), lambda s: f"_ema{s}")
-    if "macd" in need:
-        df = df.withColumn("_macd", F.col(f"_ema{MACD_FAST}") - F.col(f"_ema{MACD_SLOW}"))
-        df = ema_column(df, "_macd", MACD_SIGNAL, "_macd_signal")
 
     # Stage 1: growing sums, short frames, chunk extremes and lags of raw columns.
     w1: dict[str, Column] = {}
@@ -269,8 +295,6 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
         w1[f"_clag{k}"] = F.lag(C, k).over(by_symbol())
     if "macd" in need:
         w1["_macd_prev"] = F.lag(F.col("_macd"), 1).over(by_symbol())
-    if w1:
-        df = df.withColumns(w1)
 
     # Projection: means, daily change and exact RSI gains, inputs of the second pass.
     p1: dict[str, Column] = {}
@@ -292,8 +316,6 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
         zero = F.lit(0).cast(DECIMAL)
         p1["_gain"] = F.when(d > 0, d).otherwise(zero)
         p1["_loss"] = F.when(d < 0, -d).otherwise(zero)
-    if p1:
-        df = df.withColumns(p1)
 
     # Stage 2: frames over the derived series, and chunk lags.
     w2: dict[str, Column] = {}
@@ -314,15 +336,13 @@ def technical_features(bars: DataFrame, groups=None) -> DataFrame:
             w2[f"_res{n}"] = c
         for n, c in _chunked(F.least, "_lmin", LEVEL_WINDOWS).items():
             w2[f"_sup{n}"] = c
-    if w2:
-        df = df.withColumns(w2)
 
     out: dict[str, Column] = {}
     cols = (C, _O, H, L, V)
     for group in groups:
         out.update(_group_exprs(group, cols))
     names = [c for g in groups for c in group_columns(g)]
-    return df.select(*keep, *[out[c].alias(c) for c in names])
+    return [w1, p1, w2, [out[c].alias(c) for c in names]]
 
 
 def _group_exprs(group: str, cols) -> dict[str, Column]:

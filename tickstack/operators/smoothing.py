@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstack.operators.windows import ROW, SYMBOL, up_to
+from tickstack.operators.windows import ROW, SYMBOL, once, up_to
 
 TRUNCATION_DIGITS = 20     # blocks further back weigh under 10^-20
 OVERFLOW_DIGITS = 250      # keep b^-B below 10^250 so sums of prices stay finite
@@ -66,21 +66,39 @@ def block_groups(spans) -> list[tuple[int, list[int]]]:
     return sorted(groups.items())
 
 
-def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
+#: What the means of earlier rows leave behind: extremes of the values, and for each span
+#: its sums and last mean.
+EMA_STATE = "struct<least:double,most:double,nums:array<double>,dens:array<double>,means:array<double>>"
+
+
+def with_adjusted_ema(df: DataFrame, value: str, spans, name, state: str | None = None) -> DataFrame:
     """Append ``name(span)`` = adjusted EMA of column ``value`` for each span.
 
     ``df`` needs ``symbol`` and ``_rn``, the 1-based row number in date order.
     Rows before the first present value get NULL; a missing value repeats the mean
     before it, however long the gap.  While all values so far are equal, the mean
     is that value exactly, without rounding.
+
+    ``state`` names a column with what the symbol's rows before ``df`` left behind
+    (an ``EMA_STATE``, NULL if there are none), the same on all of its rows; each
+    row gets the state after it instead.
     """
-    groups = block_groups(spans)
+    names = {span: name(span) for span in sorted(set(spans))}
+    passes = once(("ema", value, tuple(names.items()), state), lambda: _ema_passes(value, names, state))
+    for columns in passes:
+        df = df.withColumns(columns)
+    return df.drop(*(c for columns in passes[:-1] for c in columns))
+
+
+def _ema_passes(value: str, names: dict[int, str], state: str | None) -> list[dict[str, Column]]:
+    """The columns that each pass of ``with_adjusted_ema`` appends, the last of them to stay."""
+    groups = block_groups(names)
+    places = {span: i for i, span in enumerate(names)}
     present = F.col(value).isNotNull()
     positions, sums = {}, {}
     for g, (block, _group) in enumerate(groups):
         positions[f"_blk{g}"] = F.floor((F.col(ROW) - 1) / block)
         positions[f"_pos{g}"] = ((F.col(ROW) - 1) % block).cast("double")
-    df = df.withColumns(positions)
     for g, (_block, group) in enumerate(groups):
         pos = F.col(f"_pos{g}")
         in_block = (Window.partitionBy(SYMBOL, f"_blk{g}").orderBy(ROW)
@@ -93,8 +111,6 @@ def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
                                              .otherwise(F.lit(0.0))).over(in_block)
             sums[f"_d{span}"] = back * F.sum(F.when(present, scale)
                                              .otherwise(F.lit(0.0))).over(in_block)
-    df = df.withColumns(sums)
-    tmp: list[str] = [*positions, *sums]
     carries = {"_least": F.min(value).over(up_to(0)), "_most": F.max(value).over(up_to(0))}
     for g, (block, group) in enumerate(groups):
         last_in_block = F.col(f"_pos{g}") == block - 1
@@ -102,19 +118,27 @@ def with_adjusted_ema(df: DataFrame, value: str, spans, name) -> DataFrame:
             for part in ("n", "d"):
                 carries[f"_c{part}{span}"] = F.last(
                     F.when(last_in_block, F.col(f"_{part}{span}")), ignorenulls=True).over(up_to(1))
-    df = df.withColumns(carries)
-    tmp += list(carries)
-    out = {}
+    least, most = F.col("_least"), F.col("_most")
+    if state:
+        least, most = F.least(least, F.col(state)["least"]), F.greatest(most, F.col(state)["most"])
+    out, after = {}, {}
     for g, (_block, group) in enumerate(groups):
         for span in group:
             step = F.pow(F.lit(decay(span)), F.col(f"_pos{g}") + 1)
             num = F.col(f"_n{span}") + step * F.coalesce(F.col(f"_cn{span}"), F.lit(0.0))
             den = F.col(f"_d{span}") + step * F.coalesce(F.col(f"_cd{span}"), F.lit(0.0))
+            if state:
+                before = F.col(state)
+                since = F.pow(F.lit(decay(span)), F.col(ROW))
+                num += since * F.coalesce(before["nums"][places[span]], F.lit(0.0))
+                den += since * F.coalesce(before["dens"][places[span]], F.lit(0.0))
             mean = F.last(F.when(present, F.try_divide(num, den)), ignorenulls=True).over(up_to(0))
-            out[name(span)] = F.when(F.col("_least") == F.col("_most"), F.col("_least")).otherwise(mean)
-    return df.withColumns(out).drop(*tmp)
-
+            if state:
+                mean = F.coalesce(mean, before["means"][places[span]])
+                after[span] = num, den, mean
+            out[names[span]] = F.when(least == most, least).otherwise(mean)
+    if state:
+        kept = [F.array(*(after[span][part] for span in names)) for part in range(3)]
+        out[state] = F.struct(least, most, *kept).cast(EMA_STATE)
+    return [positions, sums, carries, out]
 
-def ema_column(df: DataFrame, value: str, span: int, out: str) -> DataFrame:
-    """One adjusted EMA of ``value`` as column ``out``."""
-    return with_adjusted_ema(df, value, [span], lambda _s: out)

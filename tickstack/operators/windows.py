@@ -15,44 +15,44 @@ SYMBOL = "symbol"
 DATE = "trade_date"
 ROW = "_rn"
 
-_SPECS: dict = {}
+_MADE: dict = {}
 
 
-def _spec(key, make) -> WindowSpec:
-    """Window specs are immutable; build each once per running SparkContext."""
+def once(key, make):
+    """Window specs and columns are immutable; build each once per running SparkContext."""
     k = (id(SparkContext._active_spark_context), key)
-    spec = _SPECS.get(k)
-    if spec is None:
-        spec = _SPECS[k] = make()
-    return spec
+    made = _MADE.get(k)
+    if made is None:
+        made = _MADE[k] = make()
+    return made
 
 
 def by_symbol() -> WindowSpec:
     """All rows of a symbol, in date order."""
-    return _spec("by_symbol", lambda: Window.partitionBy(SYMBOL).orderBy(DATE))
+    return once("by_symbol", lambda: Window.partitionBy(SYMBOL).orderBy(DATE))
 
 
 def whole_symbol() -> WindowSpec:
     """All rows of a symbol, unordered (for per-symbol aggregates kept on each row)."""
-    return _spec("whole", lambda: Window.partitionBy(SYMBOL))
+    return once("whole", lambda: Window.partitionBy(SYMBOL))
 
 
 def trailing(n: int) -> WindowSpec:
     """The current row and up to ``n - 1`` rows before it."""
-    return _spec(("trailing", n), lambda: by_symbol().rowsBetween(-(n - 1), 0))
+    return once(("trailing", n), lambda: by_symbol().rowsBetween(-(n - 1), 0))
 
 
 def running() -> WindowSpec:
     """All rows up to and including the current one."""
-    return _spec("running", lambda: by_symbol().rowsBetween(Window.unboundedPreceding, 0))
+    return once("running", lambda: by_symbol().rowsBetween(Window.unboundedPreceding, 0))
 
 
 def up_to(k: int) -> WindowSpec:
     """All rows up to ``k`` rows before the current one (a growing frame, linear cost)."""
-    return _spec(("up_to", k), lambda: by_symbol().rowsBetween(Window.unboundedPreceding, -k))
+    return once(("up_to", k), lambda: by_symbol().rowsBetween(Window.unboundedPreceding, -k))
 
 
 def running_backward() -> WindowSpec:
     """All rows from the last one back to the current one (date order reversed)."""
-    return _spec("backward", lambda: Window.partitionBy(SYMBOL).orderBy(F.col(DATE).desc())
+    return once("backward", lambda: Window.partitionBy(SYMBOL).orderBy(F.col(DATE).desc())
                  .rowsBetween(Window.unboundedPreceding, 0))

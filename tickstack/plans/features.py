@@ -188,22 +188,6 @@ def feature_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.invalid_features(feature_frame(spark, data_dir))
 
 
-def extend_features(spark: SparkSession, data_dir: str, stored_path: str, new_from: str,
-                    new_through: str) -> DataFrame:
-    """Append rows for newly arrived days to a stored feature table; returns those days' rows.
-
-    Rows that are stored already are not appended again, so a repeated run changes nothing.
-    """
-    stored = spark.read.parquet(stored_path)
-    new_rows = ops.extend_feature_table(stored, clean(spark, data_dir), new_from, new_through)
-    staged = fresh_path(spark, "features-new")
-    write_feature_table(new_rows.select(*TABLE_COLUMNS), staged)
-    days = stored.filter(F.col("trade_date").between(F.lit(new_from).cast("date"), F.lit(new_through).cast("date")))
-    missing = spark.read.parquet(staged).join(days.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-    missing.select(*TABLE_COLUMNS).write.mode("append").parquet(stored_path)
-    return spark.read.parquet(staged).select(*TABLE_COLUMNS)
-
-
 # Reference SQL (DuckDB, feed tables registered as views by name) for the
 # indicators SQL states exactly; the tests compare the jobs with it.
 

@@ -36,8 +36,8 @@ LATEST_COLUMNS = ["symbol", "snapshot_id", "captured_at", "long_name", "current_
                   "change", "change_percent", "volume", "market_cap"]
 
 
-def parse_payloads(snapshots: DataFrame) -> DataFrame:
-    """Typed quote fields for every delivered snapshot (copies not yet removed).
+def parse_payloads(snapshots: DataFrame, *kept: str) -> DataFrame:
+    """Typed quote fields, and the columns ``kept``, for every delivered snapshot (copies not yet removed).
 
     ``payload_ok`` is true for a non-NULL complete JSON object, ``{}`` included;
     otherwise every field is NULL.  Absent keys, JSON null and NaN give NULL.
@@ -62,7 +62,7 @@ def parse_payloads(snapshots: DataFrame) -> DataFrame:
     return (snapshots.withColumn("_p", parsed)
             .withColumn("payload_ok", ok)
             .withColumns(fields)
-            .select(*PARSED_COLUMNS))
+            .select(*PARSED_COLUMNS, *kept))
 
 
 def scan_quotes(snapshots: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def normalize_symbols(requests: DataFrame) -> DataFrame:
+def normalize_symbols(requests: DataFrame, *kept: str) -> DataFrame:
     """Upper-case each typed ticker with full Unicode case mapping, trimming nothing.
 
     ``upper`` maps ß to SS and the ligature ﬁ to FI and keeps full-width
-    letters full-width.  A NULL or empty text is not accepted.
+    letters full-width.  A NULL or empty text is not accepted.  Columns ``kept`` are carried.
     """
     text = F.col("symbol_text")
     return requests.select(
         "request_id", "symbol_text",
         F.upper(text).alias("symbol"),
-        F.coalesce(F.char_length(text) > 0, F.lit(False)).alias("accepted"))
+        F.coalesce(F.char_length(text) > 0, F.lit(False)).alias("accepted"), *kept)
 
 
 def requested_symbols(normalized: DataFrame) -> DataFrame:
