@@ -10,7 +10,7 @@ import pytest
 
 from tickstack import operators as ops
 from tickstack import sources
-from tickstack.plans.bar_table import BarStore
+from tickstack.plans.bar_table import BarStore, save_by_symbol
 from tickstack.sources.schemas import FORECAST_REQUESTS, PRICE_BARS, QUOTE_SNAPSHOTS
 from tickstack.streaming import (
     start_bar_ingest, start_board_updates, start_latest_quotes, start_quote_dedupe,
@@ -98,7 +98,7 @@ def test_quote_streams_with_restart_equal_batch(spark, tmp_path):
         _run(s)
     batch = spark.createDataFrame(rows, QUOTE_SNAPSHOTS)
     expected = sources.latest_quotes(sources.parse_payloads(batch))
-    latest = latest_quote_table(spark, str(tmp_path / "latest")).read()
+    latest = latest_quote_table(spark, str(tmp_path / "latest"))
     assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
     got = {r.symbol: r for r in latest.collect()}
     assert got["AAA"].snapshot_id == 2 and got["BBB"].snapshot_id == 5 and got["CCC"].current_price is None
@@ -120,7 +120,7 @@ def test_board_stream_equals_batch_snapshot(spark, tmp_path):
     _run(start)
     _land(spark, rows[2:], QUOTE_SNAPSHOTS, f"{src}/b")
     _run(start)
-    got = board_table(spark, str(tmp_path / "board")).read()
+    got = board_table(spark, str(tmp_path / "board"))
     latest = sources.latest_quotes(sources.parse_payloads(spark.createDataFrame(rows, QUOTE_SNAPSHOTS)))
     expected = ops.market_snapshot(board, clean, latest, "2026-12-31")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -151,7 +151,7 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
     tables = []
     for order in ([batch_a, batch_b], [batch_b, batch_a], [batch_a + batch_b, batch_a + batch_b]):
         store = BarStore(spark, str(tmp_path / f"store{len(tables)}"))
-        store.rebuild(spark.createDataFrame(base, PRICE_BARS))
+        store.upsert(spark.createDataFrame(base, PRICE_BARS))
         for batch in order:
             store.upsert(spark.createDataFrame(batch, PRICE_BARS))
         tables.append((store.clean(), store.quarantine()))
@@ -167,21 +167,34 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
     assert got[("AAA", 1)] == 10.5 and got[("AAA", 2)] == 11.0 and got[("BBB", 1)] == 5.0
 
 
-def test_stopped_upsert_loses_no_month(spark, tmp_path, monkeypatch):
-    base = [_bar("AAA", 1, 10.0, _ts(1, 21)), _bar("BBB", 2, 5.0, _ts(2, 21))]
-    batch = [_bar("AAA", 1, 10.5, _ts(5, 9)), _bar("CCC", 3, 7.0, _ts(5, 9))]
+def test_stopped_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+    base = [_bar("AAA", 1, 10.0, _ts(1, 21)), _bar("BBB", 2, 5.0, _ts(2, 21)), _bar("BBB", 3, -5.0, _ts(3, 21))]
+    batch = [_bar("AAA", 1, 10.5, _ts(5, 9)), _bar("CCC", 3, 7.0, _ts(5, 9)), _bar("CCC", 4, -7.0, _ts(5, 9))]
     store = BarStore(spark, str(tmp_path / "store"))
-    store.rebuild(spark.createDataFrame(base, PRICE_BARS))
-    before = sorted(map(tuple, store.clean().collect()))
+    store.upsert(spark.createDataFrame(base, PRICE_BARS))
+    add = store._add
 
-    def stop(_folders):
-        raise KeyboardInterrupt("stopped after the files were written, before they replace the old ones")
+    def stop(name, rows):
+        if name == "quarantine":
+            raise KeyboardInterrupt("stopped between the two tables")
+        add(name, rows)
 
     with monkeypatch.context() as patched:
-        patched.setattr(store.clean_table, "_switch", stop)
+        patched.setattr(store, "_add", stop)
         with pytest.raises(KeyboardInterrupt):
             store.upsert(spark.createDataFrame(batch, PRICE_BARS))
-    assert sorted(map(tuple, BarStore(spark, store.path).clean().collect())) == before
-    store.upsert(spark.createDataFrame(batch, PRICE_BARS))
-    rebuilt = sources.clean_bars(spark.createDataFrame(base + batch, PRICE_BARS))
-    assert sorted(map(tuple, store.clean().collect())) == sorted(map(tuple, rebuilt.collect()))
+    kept = {(r.symbol, r.trade_date.day) for r in BarStore(spark, store.path).clean().collect()}
+    assert {("AAA", 1), ("BBB", 2)} <= kept
+    whole = spark.createDataFrame(base + batch, PRICE_BARS)
+    for _ in range(2):
+        store.upsert(spark.createDataFrame(batch, PRICE_BARS))
+        assert sorted(map(tuple, store.clean().collect())) == sorted(map(tuple, sources.clean_bars(whole).collect()))
+        assert sorted(map(tuple, store.quarantine().collect())) == sorted(map(tuple, sources.quarantine_bars(whole).collect()))
+
+
+def test_windows_over_bars_saved_by_symbol_need_no_shuffle(spark, tmp_path):
+    bars = spark.createDataFrame([_bar(s, d, 10.0 + d, _ts(d, 21)) for s in ("AAA", "BBB", "CCC") for d in range(1, 20)], PRICE_BARS)
+    table = save_by_symbol(sources.clean_bars(bars), "clean_bars_by_symbol", str(tmp_path / "by-symbol"), 4)
+    features = ops.feature_table(table)
+    assert "Exchange" not in features._jdf.queryExecution().executedPlan().toString()
+    assert features.exceptAll(ops.feature_table(sources.clean_bars(bars))).count() == 0

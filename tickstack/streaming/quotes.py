@@ -7,18 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tickstack.operators.joins import checked_broadcast
 from tickstack.operators.market import BOARD_LIMIT, SNAPSHOT_COLUMNS
 from tickstack.sources.quotes import LATEST_COLUMNS, newest, parse_payloads
-from tickstack.session import fresh_path
+from tickstack.session import fresh_path, path_exists
 from tickstack.sources.schemas import QUOTE_SNAPSHOTS
-from tickstack.sources.versioned import VersionedTable
 from tickstack.streaming.common import read_folder, with_trigger
 
 BOARD_COLUMNS = ("position int, symbol string, name string, price double, change double, "
                  "change_percent double, volume bigint, market_cap bigint")
+QUOTE_COLUMNS = ("symbol string, snapshot_id bigint, captured_at timestamp, long_name string, current_price double, "
+                 "change double, change_percent double, volume bigint, market_cap bigint")
 _FIELDS = [c for c in LATEST_COLUMNS if c != "symbol"]
 
 
@@ -32,15 +32,23 @@ def _latest_state(parsed: DataFrame, keys) -> DataFrame:
             .select(*keys, *[F.col(f"q.{c}").alias(c) for c in _FIELDS]))
 
 
-def latest_quote_table(spark: SparkSession, path: str) -> VersionedTable:
+def _newest_rows(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """For each ``key``, the appended row with the greatest (captured_at, snapshot_id); repeated rows change nothing."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    newest_row = F.max_by(F.struct("*"), F.struct("captured_at", "snapshot_id"))
+    return rows.groupBy(F.col(key).alias("_key")).agg(newest_row.alias("row")).select("row.*")
+
+
+def latest_quote_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``start_latest_quotes`` keeps: one row per symbol."""
-    return VersionedTable(spark, path, parse_payloads(spark.createDataFrame([], QUOTE_SNAPSHOTS))
-                          .select(*LATEST_COLUMNS).schema)
+    return _newest_rows(spark, path, QUOTE_COLUMNS, "symbol")
 
 
-def board_table(spark: SparkSession, path: str) -> VersionedTable:
+def board_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``start_board_updates`` keeps: one row per listed position."""
-    return VersionedTable(spark, path, StructType.fromDDL(BOARD_COLUMNS))
+    return _newest_rows(spark, path, f"{BOARD_COLUMNS}, captured_at timestamp, snapshot_id bigint", "position").select(*SNAPSHOT_COLUMNS)
 
 
 def start_latest_quotes(spark: SparkSession, source: str, table_path: str, rejects_path: str,
@@ -48,20 +56,17 @@ def start_latest_quotes(spark: SparkSession, source: str, table_path: str, rejec
                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Keep the latest-quote table (one row per symbol) current; set malformed payloads aside.
 
-    Each micro-batch merges the symbols whose latest quote may have changed into a
-    versioned table (see ``latest_quote_table``), so readers always find a
-    complete one and a replayed batch gives the same rows.
+    Each micro-batch appends the latest quotes that changed, and readers take the
+    newest of each symbol (``latest_quote_table``), so a replayed batch changes nothing.
     Malformed snapshots go to an append-only file sink.
     """
     parsed = parse_payloads(read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger))
 
-    table = latest_quote_table(spark, table_path)
-
-    def merge(batch, _batch_id):
-        table.merge(batch, "symbol")
+    def add(batch, _batch_id):
+        batch.select(*LATEST_COLUMNS).write.mode("append").parquet(table_path)
 
     latest = (_latest_state(parsed, ["symbol"]).writeStream.outputMode("update")
-              .foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/latest"))
+              .foreachBatch(add).option("checkpointLocation", f"{checkpoint}/latest"))
     rejects = (parsed.filter(~F.col("payload_ok")).select("snapshot_id", "symbol", "captured_at")
                .writeStream.format("parquet").option("path", rejects_path)
                .option("checkpointLocation", f"{checkpoint}/rejects"))
@@ -90,24 +95,23 @@ def start_board_updates(spark: SparkSession, source: str, board: DataFrame, clea
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the market board current from the quote stream.
 
-    Quotes of listed symbols are joined to the board list as they arrive (a
-    stream-static join against a size-checked broadcast), the latest per
-    position is kept in state, and each micro-batch merges the changed positions
-    into a versioned table (see ``board_table``), with the clean bars of ``as_of``
-    as they were written when the stream started.
+    Snapshots are joined to the board list as they arrive (a stream-static join
+    against a size-checked broadcast), so only listed ones are parsed.  The latest
+    per position is kept in state, and each micro-batch appends the positions that
+    changed (see ``board_table``), with the clean bars of ``as_of`` as they were
+    written when the stream started.
     """
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     listed = checked_broadcast(board.select("position", "symbol"), BOARD_LIMIT)
-    parsed = parse_payloads(read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger))
-    state = _latest_state(parsed.join(listed, "symbol"), ["position", "symbol"])
-    table = board_table(spark, table_path)
+    snapshots = read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger).join(listed, "symbol")
+    state = _latest_state(parse_payloads(snapshots, "position"), ["position", "symbol"])
     bars = fresh_path(spark, "board-bars")
     (clean.filter(F.col("trade_date") == F.lit(as_of)).join(listed.select("symbol").distinct(), "symbol", "left_semi")
      .select("symbol", "close").write.parquet(bars))
     today = spark.read.schema("symbol string, close double").parquet(bars)
 
-    def rebuild(batch, _batch_id):
+    def add(batch, _batch_id):
         rows = batch.join(today, "symbol").select(
             "position", "symbol",
             F.coalesce("long_name", "symbol").alias("name"),
@@ -115,9 +119,9 @@ def start_board_updates(spark: SparkSession, source: str, board: DataFrame, clea
             F.coalesce("change", F.lit(0.0)).alias("change"),
             F.coalesce("change_percent", F.lit(0.0)).alias("change_percent"),
             F.coalesce("volume", F.lit(0).cast("bigint")).alias("volume"),
-            F.coalesce("market_cap", F.lit(0).cast("bigint")).alias("market_cap"))
-        table.merge(rows.select(*SNAPSHOT_COLUMNS), "position")
+            F.coalesce("market_cap", F.lit(0).cast("bigint")).alias("market_cap"), "captured_at", "snapshot_id")
+        rows.write.mode("append").parquet(table_path)
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(rebuild)
+    writer = (state.writeStream.outputMode("update").foreachBatch(add)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
