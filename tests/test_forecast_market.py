@@ -52,7 +52,7 @@ def test_forecast_table_and_summary(spark):
     assert (first.forecast_date == dt.date(2027, 1, 1)).all()
     assert (first.daily_change_pct == 0.0).all()
     assert (first.day_label == "Day 1").all()
-    summ = ops.forecast_summary(prof, scen).toPandas().set_index("symbol")
+    summ = ops.forecast_summary(prof).toPandas().set_index("symbol")
     last = table[table.step == 30].set_index("symbol")
     assert np.allclose(summ.loc[last.index, "final_price"], last.price)
     band = ops.forecast_band(scen).toPandas()

@@ -1,7 +1,6 @@
 """The market board: a fixed ticker list joined to latest bars and quotes.
 
-The board list is small by construction, but it is broadcast only after its
-row count is checked; above the bound the joins fall back to shuffles.
+The board list is small, so Spark broadcasts it by its size.
 """
 
 from __future__ import annotations
@@ -14,9 +13,7 @@ from pyspark.sql import functions as F
 from tickstack.functions.display import (
     billions_text, direction_label, dollars, percent_text, thousands, truncate_name,
 )
-from tickstack.operators.joins import checked_broadcast
 
-BOARD_LIMIT = 10_000   # most rows a board list may have and still be broadcast
 NAME_LIMIT = 25
 
 SNAPSHOT_COLUMNS = ["position", "symbol", "name", "price", "change", "change_percent",
@@ -28,7 +25,7 @@ REPORT_COLUMNS = ["position", "symbol", "company", "price", "change", "change_pe
 def watchlist_filter(latest: DataFrame, board: DataFrame) -> DataFrame:
     """Board positions whose symbol has a latest quote, with that quote, by position."""
     fields = ["long_name", "current_price", "change", "change_percent", "volume", "market_cap"]
-    return (checked_broadcast(board.select("position", "symbol"), BOARD_LIMIT)
+    return (board.select("position", "symbol")
             .join(latest, "symbol")
             .select("position", "symbol", *fields)
             .orderBy("position"))
@@ -42,7 +39,7 @@ def market_snapshot(board: DataFrame, clean: DataFrame, latest: DataFrame, as_of
     """
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    listed = checked_broadcast(board.select("position", "symbol"), BOARD_LIMIT)
+    listed = board.select("position", "symbol")
     today = clean.filter(F.col("trade_date") == F.lit(as_of)).select("symbol", "close")
     return (listed.join(today, "symbol").join(latest, "symbol")
             .select("position", "symbol",

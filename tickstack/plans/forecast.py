@@ -39,17 +39,12 @@ def history_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name, current price and bars used per requested symbol."""
     symbols = requested(spark, data_dir)
-    return ops.stock_profile(history(spark, data_dir, symbols), latest_quotes(spark, data_dir))
+    return ops.stock_profile(history(spark, data_dir, symbols), latest_quotes(spark, data_dir, symbols))
 
 
 def scenario_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of requested symbols that pass both gates and have a positive price."""
-    symbols = requested(spark, data_dir)
-    hist = history(spark, data_dir, symbols)
-    ok = ops.history_eligibility(symbols, hist).filter(F.col("status") == gate.OK).select("symbol")
-    return (ops.stock_profile(hist, latest_quotes(spark, data_dir))
-            .join(ok, "symbol", "left_semi")
-            .filter(F.col("current_price") > 0))
+    return stock_profile(spark, data_dir).filter((F.col("data_points") >= gate.MIN_TRAIN_BARS) & (F.col("current_price") > 0))
 
 
 def _scenario(spark, data_dir):
@@ -80,7 +75,7 @@ def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and final scenario price and the change between them."""
-    return ops.forecast_summary(scenario_profiles(spark, data_dir), _scenario(spark, data_dir))
+    return ops.forecast_summary(scenario_profiles(spark, data_dir), seed=SEED)
 
 
 def format_forecast(table: DataFrame) -> DataFrame:
@@ -134,10 +129,11 @@ def ticker_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | None
     history(spark, data_dir, symbols, as_of).write.mode("overwrite").parquet(f"{root}/history")
     hist = cluster_by_symbol(spark.read.parquet(f"{root}/history"))
     status = ops.history_eligibility(symbols, hist)
-    profile = ops.stock_profile(hist, latest_quotes(spark, data_dir))
+    profile = ops.stock_profile(hist, latest_quotes(spark, data_dir, symbols))
 
     passing = status.filter(F.col("status") == gate.OK).select("symbol")
-    table = ops.feature_table(hist.join(passing, "symbol", "left_semi"))
+    ops.feature_table(hist.join(passing, "symbol", "left_semi")).write.mode("overwrite").parquet(f"{root}/features")
+    table = cluster_by_symbol(spark.read.parquet(f"{root}/features"))
     invalid = ops.invalid_features(table).select("symbol", F.lit(True).alias("_invalid"))
     status = (status.join(invalid, "symbol", "left")
               .join(profile.select("symbol", F.col("current_price").alias("_price")), "symbol", "left")
@@ -161,7 +157,7 @@ def ticker_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | None
     scenario = ops.price_scenario(ok_profile, seed=seed)
     ops.forecast_table(ops.forecast_dates(scenario, as_of)).write.mode("overwrite").parquet(
         f"{root}/forecast")
-    ops.forecast_summary(ok_profile, scenario).write.mode("overwrite").parquet(f"{root}/summary")
+    ops.forecast_summary(ok_profile, seed=seed).write.mode("overwrite").parquet(f"{root}/summary")
 
     summary = spark.read.parquet(f"{root}/summary")
     accuracy = spark.read.parquet(f"{root}/accuracy")

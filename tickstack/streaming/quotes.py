@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstack.operators.joins import checked_broadcast
-from tickstack.operators.market import BOARD_LIMIT, SNAPSHOT_COLUMNS
+from tickstack.operators.market import SNAPSHOT_COLUMNS
 from tickstack.sources.quotes import LATEST_COLUMNS, newest, parse_payloads
 from tickstack.session import fresh_path, path_exists
 from tickstack.sources.schemas import QUOTE_SNAPSHOTS
@@ -95,15 +94,14 @@ def start_board_updates(spark: SparkSession, source: str, board: DataFrame, clea
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the market board current from the quote stream.
 
-    Snapshots are joined to the board list as they arrive (a stream-static join
-    against a size-checked broadcast), so only listed ones are parsed.  The latest
+    Snapshots are joined to the board list as they arrive (a stream-static join), so only listed ones are parsed.  The latest
     per position is kept in state, and each micro-batch appends the positions that
     changed (see ``board_table``), with the clean bars of ``as_of`` as they were
     written when the stream started.
     """
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    listed = checked_broadcast(board.select("position", "symbol"), BOARD_LIMIT)
+    listed = board.select("position", "symbol")
     snapshots = read_folder(spark, source, QUOTE_SNAPSHOTS, max_files_per_trigger).join(listed, "symbol")
     state = _latest_state(parse_payloads(snapshots, "position"), ["position", "symbol"])
     bars = fresh_path(spark, "board-bars")
