@@ -12,9 +12,13 @@ its exact edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,26 +150,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     from chance and match nothing; NULL and empty documents hold nothing.
     Repeated documents or passages are each reported.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     schema = "doc_id long, item_id long, edits long, first_word long"
-    found = None
-    block: list = []
 
-    def searched(found: DataFrame | None) -> DataFrame:
-        index = spark.sparkContext.broadcast(PassageIndex(block, edit_share))
-        leaks = docs.select("doc_id", "text").mapInArrow(lambda batches: _search(batches, index.value), schema)
-        return leaks if found is None else found.union(leaks)
+    def searched(index: Broadcast) -> DataFrame:
+        return docs.select("doc_id", "text").mapInArrow(lambda batches: _search(batches, index.value), schema)
 
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        block.append((row.item_id, word_hashes(row.text)))
-        if len(block) == BLOCK_ITEMS:
-            found, block = searched(found), []
-    return searched(found) if block or found is None else found
+    return reduce(DataFrame.union, map(searched, _indexes(benchmark, edit_share)))
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _indexes(benchmark: DataFrame, edit_share: float) -> Iterator[Broadcast]:
+    """An index for each block of passages, at least one."""
+    context = benchmark.sparkSession.sparkContext
+    passages = ((row.item_id, word_hashes(row.text)) for row in benchmark.select("item_id", "text").toLocalIterator())
+    first = True
+    while (block := list(islice(passages, BLOCK_ITEMS))) or first:
+        yield context.broadcast(PassageIndex(block, edit_share))
+        first = False
+
+
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+
+    Each row is judged where it lies, by its own text, so repeated and NULL ids make no difference.
+    """
+    def clean(docs: DataFrame, index: Broadcast) -> DataFrame:
+        @F.pandas_udf("boolean")
+        def holds_none(texts: pd.Series) -> pd.Series:
+            return pd.Series([not index.value.search(word_hashes(t)) for t in texts], dtype=bool)
+
+        return docs.filter(holds_none("text"))
+
+    return reduce(clean, _indexes(benchmark, edit_share), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

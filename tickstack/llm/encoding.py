@@ -3,9 +3,11 @@
 A tokenizer splits text into pieces before it merges bytes, and no piece of the
 supported splitters crosses a single space between two visible characters.  A
 text is therefore cut before those spaces, each distinct unit is encoded once
-per worker, and a document's ids are its units' ids joined.  Texts in which
-white space runs touch a cut are encoded whole, so ids always equal those of
-encoding the whole text.
+per worker, and a document's ids are its units' ids joined.  Nor does a piece
+cross from a letter to a closing mark, so a new unit's word and marks are encoded
+apart and often known.  Texts in which white space runs touch a cut, or that hold
+a token string of the tokenizer's own, are encoded whole, so ids always equal those
+of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from functools import lru_cache
 
 CACHED_UNITS = 700_000
 SLICE_CHARS = 2_000_000
+CLOSING_MARKS = ".,;:!?)"
 
 
 class TextEncoder:
@@ -27,7 +30,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._own_strings = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self._ids: dict[str, bytes] = {}
 
@@ -36,12 +39,17 @@ class TextEncoder:
             yield array("I", encoded.ids).tobytes()
 
     def _encode_slice(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
+        cut = [None if any(s in t for s in ("\0", *self._own_strings)) else t.replace(" ", "\0 ").split("\0") for t in texts]
         if len(self._ids) > CACHED_UNITS:
             self._ids.clear()
         # A unit ending in white space would join the next one's space: never kept.
         new = [u for u in set().union(*filter(None, cut)).difference(self._ids) if not u[-1:].isspace()]
-        self._ids.update(zip(new, self._encode(new)))
+        # What a capital sigma becomes in lower case depends on the letters beyond a mark.
+        words = {u: w for u in new if (w := u.rstrip(CLOSING_MARKS)) != u and w[-1:].isalpha() and w[-1] != "Σ"}
+        parts = set(words.values()).union((u[len(w):] for u, w in words.items()), (u for u in new if u not in words))
+        unknown = list(parts.difference(self._ids))
+        self._ids.update(zip(unknown, self._encode(unknown)))
+        self._ids.update({u: self._ids[w] + self._ids[u[len(w):]] for u, w in words.items()})
         out = []
         for text, units in zip(texts, cut):
             try:

@@ -37,6 +37,8 @@ SMALL_NODE = 64
 #: Sketches agree less than this in 1 of 10^6 pairs of similarity 0.75.
 LEAST_AGREEMENT = 0.48
 BLOCK_DOCS = 1000
+#: Size of the bitmap by which texts that take no part stay out of the join: 8 MB at any number of documents.
+BITMAP_BITS = 1 << 26
 
 _SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
@@ -192,6 +194,28 @@ def _exact_links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": [docs[i] for i, _ in links], "b": [docs[j] for _, j in links]}, dtype="int64")
 
 
+def only_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and few others, found without moving a text.
+
+    A hashed bitmap of the ids goes to every task.  Its size is fixed; the more ids
+    there are, the more other rows pass, which a join removes.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    filled = (ids.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for bucket, bits in filled:
+        bitmap[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def among(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return docs.filter(among(place))
+
+
 def exact_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between the texts of each group of ``groups`` (``id``, ``component``), decided on full sets."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
@@ -199,7 +223,8 @@ def exact_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                                   lambda other: F.struct(F.least(other, own), F.greatest(other, own))))
     members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), "component", pairs.alias("pair"))
-    return (docs.select("doc_id", "text").join(members, "doc_id").groupBy("component", "pair")
+    texts = only_members(docs.select("doc_id", "text"), groups.select(F.col("id").alias("doc_id")))
+    return (texts.join(members, "doc_id").groupBy("component", "pair")
             .applyInPandas(lambda group: _exact_links(group), "a long, b long"))
 
 

@@ -123,7 +123,8 @@ def _pack(batches, tokenizer_file: str, end_id: int, capacity: int, piece: int,
                 (whole if length == capacity else parts).append((doc_id, start, length, crc, total))
                 held += length if length < capacity else 0
                 start += length
-            if held >= windows * capacity or len(whole) > 10 * windows:
+            # Very short documents close a group by their number, which bounds its memory.
+            if held >= windows * capacity or len(whole) > 10 * windows or len(parts) >= 64 * windows:
                 yield rows(grouped() if parts else [[p] for p in whole])
                 whole, parts, held = [], [], 0
     if whole or parts:
