@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -210,3 +211,42 @@ def test_near_copies_of_an_article_on_one_host_keep_its_text(spark):
     rows = [(i, "http://h/", f"<p>{text}</p><div>{footer}</div>") for i, text in enumerate(texts)]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == dict(enumerate(texts))
+
+
+def test_nul_words_are_words_and_not_ends(spark):
+    docs = spark.createDataFrame([(1, "\0"), (2, "a")], DOC)
+    got = {r.doc_id: r for r in language_model.score_documents(docs, docs.filter("doc_id = 2")).collect()}
+    assert [(got[i].n_tokens, got[i].n_known, got[i].train_tokens) for i in (1, 2)] == [(2, 1, 2), (2, 2, 2)]
+
+
+def test_scores_do_not_depend_on_how_texts_are_chunked(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), DOC).coalesce(1)
+    whole = {r.doc_id: r.score for r in language_model.score_documents(docs, docs).collect()}
+    parts = {r.doc_id: r.score for r in language_model.score_documents(docs, docs, chunk_bytes=3_000).collect()}
+    assert len(parts) == len(texts) and parts == pytest.approx(whole)
+
+
+def test_stored_lines_are_read_back_in_pieces(monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 700)
+    lines = [_byte_stream(" ".join(_words(n))) for n in (0, 3, 400, 1, 90, 2000, 5)]
+    sizes = np.array([len(line) for line in lines], np.int64).tobytes()
+    assert list(language_model._lines(zlib.compress(b"".join(lines)), sizes)) == lines
+    assert sum(language_model._pieces(iter(lines)), []) == lines
+
+
+def test_signs_that_only_look_like_letters_have_no_language(spark):
+    model = language.LanguageModel(["en"], None, {})
+    assert model.predict("½ ² ³") == ("und", 0.0)
+    docs = spark.createDataFrame([(1, "½", "own", "too")], "doc_id long, text string, language string, _counts string")
+    fitted = language.fit_language_model(spark.createDataFrame([(1, "the and", "en")], DOC + ", lang string"))
+    found = language.identify_language(docs, fitted).first()
+    assert (found.lang_pred, found.language, found._counts) == ("und", "own", "too")
+    assert quality.score_quality(docs, quality.RuleEnsemble(0.0, {})).first()._counts == "too"
+
+
+def test_equal_texts_in_different_shards_tie(spark):
+    same = " ".join(_words(60))
+    rows = [(i, same if i % 37 == 0 else " ".join(_words(5 if i < 100 else 90))) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOC).repartitionByRange(5, "doc_id")
+    found = search.top_documents(docs, docs.filter("doc_id = 0"), k=4).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == [0, 37, 74, 111] and len({r.score for r in found}) == 1

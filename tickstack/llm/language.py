@@ -17,13 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.llm.tables import hashed_sample, held_out, read
+from tickstack.llm.tables import free_name, hashed_sample, held_out, read
 
 UNDETERMINED = "und"
-#: Rows, distinct words and n-grams a model is fitted on at most; they bound what is broadcast.
+#: About so many rows are fitted on at most; all their words and n-grams are kept, and that bounds what is broadcast.
 TRAINING_ROWS = 4_000
-MODEL_WORDS = 30_000
-MODEL_GRAMS = 20_000
 GRAMS = (4, 3, 2, 1)
 CACHED_WORDS = 300_000
 #: Evidence of one word counts at most this much (log probability ratio) for or against a language.
@@ -41,12 +39,11 @@ class Scores:
         self.rows, self.table = rows, table
 
     @classmethod
-    def fit(cls, keys: list[str], counts: np.ndarray, keep: int) -> Scores:
-        """Keep the ``keep`` most frequent keys; frequencies are smoothed and relative to each language's total."""
+    def fit(cls, keys: list[str], counts: np.ndarray) -> Scores:
+        """Frequencies are smoothed and relative to each language's total."""
         logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 1.0))
         table = np.clip(logs - logs.mean(axis=1, keepdims=True), -WORD_LIMIT, WORD_LIMIT)
-        top = np.lexsort((np.arange(len(keys)), -counts.sum(axis=1)))[:keep]
-        return cls({keys[k]: i for i, k in enumerate(top.tolist())}, table[top])
+        return cls({key: i for i, key in enumerate(keys)}, table)
 
 
 class LanguageModel:
@@ -71,7 +68,8 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         counts = Counter(_LETTERS.findall(text.lower())) if text else {}
-        if not counts or not self.languages:
+        # The pattern also finds signs like ½, which are no letters.
+        if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         new = [w for w in counts if w not in self._rows]
@@ -98,17 +96,16 @@ def fit_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Langua
     """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     About ``rows`` whole rows with a text and a language are drawn by the hash of
-    ``doc_id``, and Spark counts their words; the driver reads only the
-    most frequent ones, which bounds the model whatever the size of the table.
+    ``doc_id``, and Spark counts their words; the driver reads those counts, so
+    the size of the sample bounds the model whatever the size of the table.
     Without usable rows the model knows no language.
     """
     usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
     found = (hashed_sample(usable, "doc_id", rows).select("lang", word.alias("word"))
              .groupBy("word", "lang").count().groupBy("word")
-             .agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang"),
-                  F.sum("count").alias("total"))
-             .orderBy(F.desc("total"), "word").limit(2 * MODEL_WORDS).collect())
+             .agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang"))
+             .orderBy("word").collect())
     languages = sorted({lang for r in found for lang in r.by_lang})
     if not languages:
         return LanguageModel([], None, {})
@@ -126,10 +123,10 @@ def fit_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Langua
         gram_counts = np.zeros((len(place), len(languages)))
         # Damped, so that a frequent word does not own its n-grams.
         np.add.at(gram_counts, at, np.sqrt(counts)[of])
-        grams[size] = Scores.fit(list(place), gram_counts, MODEL_GRAMS)
+        grams[size] = Scores.fit(list(place), gram_counts)
     # A word seen once or twice says less than its n-grams do.
     often = np.flatnonzero(counts.sum(axis=1) >= 3)
-    known = Scores.fit([words[i] for i in often], counts[often], MODEL_WORDS) if len(often) else Scores({}, counts[:0])
+    known = Scores.fit([words[i] for i in often], counts[often]) if len(often) else Scores({}, counts[:0])
     return LanguageModel(languages, known, grams)
 
 
@@ -147,7 +144,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame(found, columns=["lang_pred", "lang_score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
-    return docs.select(*kept, predict("text").alias("_language")).select(*kept, "_language.*")
+    found = free_name(docs, "language")
+    return docs.select(*kept, predict("text").alias(found)).select(*kept, f"{found}.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

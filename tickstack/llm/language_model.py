@@ -8,7 +8,8 @@ across spaces into the words before, so the order of words matters.
 A run is a context and the byte after it.  Documents are scored in chunks: the
 distinct runs of each chunk are dealt into buckets by the end of their context,
 where they meet the training counts of the same contexts, and their costs go back
-to the chunk.  So no task holds the whole model, and a common run is sent once a chunk.
+to the chunk.  So no task holds the whole model, and a common run is sent once a chunk;
+the number of buckets grows with that of the chunks.
 Only the shortest contexts, whose number has a fixed bound, are sent to every task.
 
 Word counts cover all training documents.  The most frequent words, a fixed number,
@@ -35,12 +36,18 @@ from tickstack.session import fresh_path
 ORDER = 5
 #: Runs whose context is shorter than this are known to every task: at most 256 ** SHARED.
 SHARED = 3
-BUCKETS = 1024
-CHUNK_BYTES = 4_000_000
+BUCKETS_A_CHUNK = 4
+#: Texts whose runs are counted together, and how much of them is worked on at a time.
+CHUNK_BYTES = 32_000_000
+PIECE_BYTES = 4_000_000
+#: Costs are looked up in a table of so many places.
+PLACES = 1 << 22
 FREQUENT_WORDS = 100_000
 CACHED_WORDS = 300_000
 SYMBOLS = 256
 END = b"\0"
+#: The end token among word counts; no word holds a space, though one may be a NUL byte.
+END_TOKEN = b" "
 START = b" " * ORDER
 
 
@@ -140,10 +147,34 @@ def _unpacked(column, kind=np.int64) -> list[np.ndarray]:
                                  .view(kind).ravel() for v in column.to_pylist())]
 
 
-def _dealt(lines: list[bytes], chunk: int | None) -> pa.RecordBatch:
-    """The distinct runs of some lines and their counts by bucket; all runs that share ``SHARED`` context bytes share it."""
-    runs, times = np.unique(_runs(lines)[0], return_counts=True)
-    bucket = ((runs >> 8 & (1 << 8 * SHARED) - 1) * 0x9E3779B1 & 0xFFFFFFFF) * BUCKETS >> 32
+def _pieces(lines: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Lines in lists of about ``PIECE_BYTES``."""
+    piece, size = [], 0
+    for line in lines:
+        piece.append(line)
+        size += len(line)
+        if size > PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
+class RunCounts:
+    """Distinct runs and their counts, gathered piece by piece."""
+
+    def __init__(self):
+        self.runs = self.times = np.zeros(0, np.int64)
+
+    def add(self, lines: list[bytes]) -> None:
+        runs, times = np.unique(_runs(lines)[0], return_counts=True)
+        self.runs, self.times = _summed(np.concatenate([self.runs, runs]), np.concatenate([self.times, times]))
+
+
+def _dealt(counts: RunCounts, chunk: int | None, n_buckets: int) -> pa.RecordBatch:
+    """Runs and, for training, their counts by bucket; all runs that share ``SHARED`` context bytes share it."""
+    runs, times = counts.runs, counts.times
+    bucket = ((runs >> 8 & (1 << 8 * SHARED) - 1) * 0x9E3779B1 & 0xFFFFFFFF) * n_buckets >> 32
     order = np.argsort(bucket, kind="stable")
     buckets, first = np.unique(bucket[order], return_index=True)
     bounds = np.append(first, len(runs))
@@ -155,30 +186,36 @@ def _dealt(lines: list[bytes], chunk: int | None) -> pa.RecordBatch:
 DEALT = "bucket int, chunk long, runs binary, times binary"
 
 
-def _training_runs(batches) -> Iterator[pa.RecordBatch]:
-    lines, size = [], 0
-    for batch in batches:
-        for text in batch.column(0):
-            lines.append(_line(tokens(text.as_py())))
-            size += len(lines[-1])
-            if size > CHUNK_BYTES:
-                yield _dealt(lines, None)
-                lines, size = [], 0
-    if lines:
-        yield _dealt(lines, None)
+def _training_runs(batches, n_buckets: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    counts, size = RunCounts(), 0
+    for piece in _pieces(_line(tokens(text.as_py())) for batch in batches for text in batch.column(0)):
+        counts.add(piece)
+        size += sum(map(len, piece))
+        if size > chunk_bytes:
+            yield _dealt(counts, None, n_buckets)
+            counts, size = RunCounts(), 0
+    if size:
+        yield _dealt(counts, None, n_buckets)
+
+
+def _lines(packed: bytes, sizes: bytes) -> Iterator[bytes]:
+    """The lines of a stored chunk."""
+    unpacker, held, at = zlib.decompressobj(), b"", 0
+    for size in np.frombuffer(sizes, np.int64).tolist():
+        while len(held) - at < size:
+            held, at = held[at:] + unpacker.decompress(packed, max(PIECE_BYTES, size)), 0
+            packed = unpacker.unconsumed_tail
+        yield held[at:at + size]
+        at += size
 
 
-def _chunk_runs(batches) -> Iterator[pa.RecordBatch]:
-    lines, last = [], None
+def _chunk_runs(batches, n_buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if lines and chunk != last:
-                yield _dealt(lines, last)
-                lines = []
-            lines.append(line)
-            last = chunk
-    if lines:
-        yield _dealt(lines, last)
+        for chunk, packed, sizes in zip(*(column.to_pylist() for column in batch.columns)):
+            counts = RunCounts()
+            for piece in _pieces(_lines(packed, sizes)):
+                counts.add(piece)
+            yield _dealt(counts, chunk, n_buckets)
 
 
 def _shared_runs(batches) -> Iterator[pa.RecordBatch]:
@@ -201,12 +238,38 @@ def _bucket_costs(rows: pa.Table, shared: list[ContextCounts]) -> pa.Table:
     return pa.table([asked["chunk"], asked["runs"], _packed(costs, bounds)], names=["chunk", "runs", "costs"])
 
 
-def _chunk_scores(lines: pa.Table, costs: pa.Table) -> pa.Table:
-    known, first = np.unique(np.concatenate(_unpacked(costs["runs"])), return_index=True)
-    values = np.concatenate(_unpacked(costs["costs"], np.float64))[first]
-    runs, starts = _runs(lines["line"].to_pylist())
-    scores = np.add.reduceat(values[np.searchsorted(known, runs)], starts) if len(starts) else np.zeros(0)
-    return pa.table([lines["row"], pa.array(scores, pa.float64())], names=["row", "score"])
+def _place(runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).view(np.int64) & PLACES - 1
+
+
+class CostTable:
+    """Costs by run: read from the run's place, or by search where several runs share one."""
+
+    def __init__(self, runs: np.ndarray, costs: np.ndarray):
+        order = np.argsort(runs)
+        self.runs, self.costs = runs[order], costs[order]
+        places = _place(self.runs)
+        self.at = np.zeros(PLACES)
+        self.at[places] = self.costs
+        self.at[np.bincount(places, minlength=PLACES) > 1] = np.nan
+
+    def __getitem__(self, runs: np.ndarray) -> np.ndarray:
+        found = self.at[_place(runs)]
+        shared = np.flatnonzero(np.isnan(found))
+        found[shared] = self.costs[np.searchsorted(self.runs, runs[shared])]
+        return found
+
+
+def _chunk_scores(chunk: pa.Table, costs: pa.Table) -> pa.Table:
+    """The scores of a chunk's lines, whose rows are numbered from the chunk's own number up."""
+    table = CostTable(np.concatenate(_unpacked(costs["runs"])), np.concatenate(_unpacked(costs["costs"], np.float64)))
+    (first,), (packed,), (sizes,) = (column.to_pylist() for column in chunk.select(["chunk", "lines", "sizes"]).columns)
+    scores = [np.zeros(0)]
+    for piece in _pieces(_lines(packed, sizes)):
+        runs, starts = _runs(piece)
+        scores.append(np.add.reduceat(table[runs], starts))
+    scores = np.concatenate(scores)
+    return pa.table([pa.array(first + np.arange(len(scores))), pa.array(scores, pa.float64())], names=["row", "score"])
 
 
 def _count_words(batches) -> Iterator[pa.RecordBatch]:
@@ -220,7 +283,7 @@ def _count_words(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             counts.update(tokens(text.as_py()))
-            counts[END] += 1
+            counts[END_TOKEN] += 1
             if len(counts) > CACHED_WORDS:
                 yield handed_on()
                 counts.clear()
@@ -233,17 +296,29 @@ def _word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def _count(batches, frequent) -> Iterator[pa.RecordBatch]:
-    """Each document's byte stream, the chunk it belongs to, and its sums over frequent words."""
+COUNTED = ("row long, doc_id long, n_tokens long, known long, base double, rare array<long>, times array<long>, "
+           "chunk long, lines binary, sizes binary")
+
+
+def _count(batches, frequent, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A row for each document with its sums over frequent words, and one for each chunk with its documents' byte streams."""
     row = chunk = TaskContext.get().partitionId() << 40
-    size = 0
+    packer, packed, sizes, held = zlib.compressobj(1), [], [], 0
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()),
+                        ("base", pa.float64()), ("rare", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
+                        ("chunk", pa.int64()), ("lines", pa.binary()), ("sizes", pa.binary())])
+
+    def stored() -> pa.RecordBatch:
+        whole = b"".join([*packed, packer.flush()])
+        return pa.RecordBatch.from_pylist([{"chunk": chunk, "lines": whole, "sizes": np.array(sizes, np.int64).tobytes()}], schema)
+
     for batch in batches:
         out = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = tokens(text.as_py())
             line = _line(words)
             counts = Counter(words)
-            counts[END] += 1
+            counts[END_TOKEN] += 1
             base = 0.0
             known, rare, rare_times = 0, [], []
             for word, times in counts.items():
@@ -254,33 +329,36 @@ def _count(batches, frequent) -> Iterator[pa.RecordBatch]:
                 else:
                     known += times
                     base += times * math.log10(count + 0.1)
-            if size > CHUNK_BYTES:
-                chunk, size = row, 0
-            size += len(line)
-            out.append((row, chunk, doc_id, line, len(words) + 1, known, base, rare, rare_times))
+            if held > chunk_bytes:
+                yield stored()
+                chunk, packer, packed, sizes, held = row, zlib.compressobj(1), [], [], 0
+            packed.append(packer.compress(line))
+            sizes.append(len(line))
+            held += len(line)
+            out.append((row, doc_id, len(words) + 1, known, base, rare, rare_times, None, None, None))
             row += 1
         if out:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(),
-                     pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                             names=["row", "chunk", "doc_id", "line", "n_tokens", "known", "base", "rare", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+    if sizes:
+        yield stored()
 
 
-def _byte_scores(lines: DataFrame, training: DataFrame) -> DataFrame:
-    """The byte model's score of every row of ``lines`` (``chunk``, ``row``, ``line``)."""
-    spark = lines.sparkSession
+def _byte_scores(chunks: DataFrame, training: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The byte model's score of every row whose byte stream is in ``chunks`` (``chunk``, ``lines``, ``sizes``)."""
+    spark = chunks.sparkSession
+    n_buckets = BUCKETS_A_CHUNK * max(1, chunks.count())
     path = fresh_path(spark, "runs")
-    training.select("text").mapInArrow(_training_runs, DEALT).write.parquet(path)
+    training.select("text").mapInArrow(lambda batches: _training_runs(batches, n_buckets, chunk_bytes), DEALT).write.parquet(path)
     learned = spark.read.schema(DEALT).parquet(path)
     short = (learned.select("runs", "times").mapInArrow(_shared_runs, "run long, times long")
              .groupBy("run").agg(F.sum("times").alias("times")).toArrow())
     shared = spark.sparkContext.broadcast(context_counts(short["run"].to_numpy(), short["times"].to_numpy(), [], SHARED))
-    costs = (learned.union(lines.select("chunk", "line").mapInArrow(_chunk_runs, DEALT)).groupBy("bucket")
+    costs = (learned.union(chunks.mapInArrow(lambda batches: _chunk_runs(batches, n_buckets), DEALT)).groupBy("bucket")
              .applyInArrow(lambda rows: _bucket_costs(rows, shared.value), "chunk long, runs binary, costs binary"))
-    return lines.groupBy("chunk").cogroup(costs.groupBy("chunk")).applyInArrow(_chunk_scores, "row long, score double")
+    return chunks.groupBy("chunk").cogroup(costs.groupBy("chunk")).applyInArrow(_chunk_scores, "row long, score double")
 
 
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """log10 probabilities of every text of ``docs`` (``doc_id``, ``text``), learned from ``training`` texts.
 
     ``score`` is the byte model's; ``base_score`` is that of smoothed word
@@ -288,6 +366,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens seen in training.  Every text ends in one end token, so a NULL or
     empty text has just that.  Repeated rows are scored each for itself; with an
     empty training table all words are new.  Other columns are ignored.
+    ``chunk_bytes`` bounds how much text is scored at once and changes no result.
     """
     spark = docs.sparkSession
     path = fresh_path(spark, "words")
@@ -300,18 +379,17 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     counted = fresh_path(spark, "counted")
     (docs.select("doc_id", "text")
-     .mapInArrow(lambda batches: _count(batches, frequent.value),
-                 "row long, chunk long, doc_id long, line binary, n_tokens long, known long, base double, "
-                 "rare array<long>, times array<long>").write.parquet(counted))
-    parts = spark.read.parquet(counted)
-    scores = _byte_scores(parts.select("chunk", "row", "line"), training)
+     .mapInArrow(lambda batches: _count(batches, frequent.value, chunk_bytes), COUNTED).write.parquet(counted))
+    stored = spark.read.schema(COUNTED).parquet(counted)
+    parts = stored.filter("row is not null").drop("chunk", "lines", "sizes")
+    scores = _byte_scores(stored.filter("chunk is not null").select("chunk", "lines", "sizes"), training, chunk_bytes)
     keyed = words.mapInArrow(_key_words, "rare long, count long")
     rare = (parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select("row", "word.*")
             .join(keyed, "rare", "left")
             .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("rare_known"),
                                 F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("rare_base")))
     divisor = math.log10(total + 0.1 * (distinct + 1))
-    return (parts.drop("chunk", "line", "rare", "times").join(scores, "row").join(rare, "row", "left")
+    return (parts.drop("rare", "times").join(scores, "row").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * divisor).alias("base_score"),

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.llm.tables import hashed_sample, held_out, read
+from tickstack.llm.tables import free_name, hashed_sample, held_out, read
 
 #: About so many labelled rows are learned from, however many there are.
 TRAINING_ROWS = 8_000
@@ -30,8 +30,8 @@ THRESHOLD = 0.3
 Rule = frozenset[tuple[str, bool, float]]
 
 
-def _measured(docs: DataFrame, kept: list[str]) -> DataFrame:
-    """The columns ``kept`` and ``_counts``, what the statistics of ``text`` are made of, from one pass per pattern.
+def _measured(docs: DataFrame, kept: list[str], name: str = "_counts") -> DataFrame:
+    """The columns ``kept`` and, as ``name``, what the statistics of ``text`` are made of, from one pass per pattern.
 
     The counts are a generated row, so a filter on the score stays above them;
     below, it would repeat every pattern for every rule that uses it.
@@ -48,7 +48,7 @@ def _measured(docs: DataFrame, kept: list[str]) -> DataFrame:
         "spaces": without(r"\S++"),
         "repeats": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)(?=\s\1(?!\S))")),
     }
-    return docs.select(*kept, F.explode(F.array(F.struct(*[c.alias(n) for n, c in counts.items()]))).alias("_counts"))
+    return docs.select(*kept, F.explode(F.array(F.struct(*[c.alias(n) for n, c in counts.items()]))).alias(name))
 
 
 def text_statistics(counts: Column) -> dict[str, Column]:
@@ -146,9 +146,10 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRES
     NULL and empty texts are scored by statistics of 0.  Columns of these names
     are replaced; all others are kept.
     """
-    kept = [c for c in docs.columns if c not in ("quality_score", "quality_pred", "_counts")]
-    score = model.score(text_statistics(F.col("_counts")))
-    return (_measured(docs, kept).select(*kept, score.alias("quality_score"))
+    kept = [c for c in docs.columns if c not in ("quality_score", "quality_pred")]
+    counts = free_name(docs, "counts")
+    score = model.score(text_statistics(F.col(counts)))
+    return (_measured(docs, kept, counts).select(*kept, score.alias("quality_score"))
             .withColumn("quality_pred", (F.col("quality_score") >= threshold).cast("int")))
 
 

@@ -10,6 +10,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column, folds: int) -> Column:
     """True for the rows kept out of training: crc32 of the id as text, modulo ``folds``, is 0.
 
