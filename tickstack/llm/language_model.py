@@ -9,7 +9,7 @@ A run is a context and the byte after it.  Documents are scored in chunks: the
 distinct runs of each chunk are dealt into buckets by the end of their context,
 where they meet the training counts of the same contexts, and their costs go back
 to the chunk.  So no task holds the whole model, and a common run is sent once a chunk;
-the number of buckets grows with that of the chunks.
+the number of buckets grows with the training texts.
 Only the shortest contexts, whose number has a fixed bound, are sent to every task.
 
 Word counts cover all training documents.  The most frequent words, a fixed number,
@@ -37,9 +37,11 @@ ORDER = 5
 #: Runs whose context is shorter than this are known to every task: at most 256 ** SHARED.
 SHARED = 3
 BUCKETS_A_CHUNK = 4
+#: For estimating the number of chunks from that of tokens.
+TOKEN_BYTES = 6
 #: Texts whose runs are counted together, and how much of them is worked on at a time.
-CHUNK_BYTES = 32_000_000
-PIECE_BYTES = 4_000_000
+CHUNK_BYTES = 16_000_000
+PIECE_BYTES = 1_000_000
 #: Costs are looked up in a table of so many places.
 PLACES = 1 << 22
 FREQUENT_WORDS = 100_000
@@ -209,15 +211,6 @@ def _lines(packed: bytes, sizes: bytes) -> Iterator[bytes]:
         at += size
 
 
-def _chunk_runs(batches, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk, packed, sizes in zip(*(column.to_pylist() for column in batch.columns)):
-            counts = RunCounts()
-            for piece in _pieces(_lines(packed, sizes)):
-                counts.add(piece)
-            yield _dealt(counts, chunk, n_buckets)
-
-
 def _shared_runs(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs, times = _summed(_shortened(np.concatenate(_unpacked(batch.column(0))), SHARED - 1),
@@ -297,20 +290,28 @@ def _word_key(word: bytes) -> int:
 
 
 COUNTED = ("row long, doc_id long, n_tokens long, known long, base double, rare array<long>, times array<long>, "
-           "chunk long, lines binary, sizes binary")
+           "chunk long, lines binary, sizes binary, bucket int, runs binary")
 
 
-def _count(batches, frequent, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its sums over frequent words, and one for each chunk with its documents' byte streams."""
+def _count(batches, frequent, n_buckets: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A row for each document with its sums over frequent words; for each chunk one with its documents'
+    byte streams, and one for each bucket with its distinct runs there."""
     row = chunk = TaskContext.get().partitionId() << 40
     packer, packed, sizes, held = zlib.compressobj(1), [], [], 0
+    runs, piece, piece_size = RunCounts(), [], 0
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()),
                         ("base", pa.float64()), ("rare", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
-                        ("chunk", pa.int64()), ("lines", pa.binary()), ("sizes", pa.binary())])
+                        ("chunk", pa.int64()), ("lines", pa.binary()), ("sizes", pa.binary()), ("bucket", pa.int32()),
+                        ("runs", pa.binary())])
 
-    def stored() -> pa.RecordBatch:
+    def stored() -> Iterator[pa.RecordBatch]:
+        if piece:
+            runs.add(piece)
         whole = b"".join([*packed, packer.flush()])
-        return pa.RecordBatch.from_pylist([{"chunk": chunk, "lines": whole, "sizes": np.array(sizes, np.int64).tobytes()}], schema)
+        yield pa.RecordBatch.from_pylist([{"chunk": chunk, "lines": whole, "sizes": np.array(sizes, np.int64).tobytes()}], schema)
+        dealt = _dealt(runs, chunk, n_buckets)
+        yield pa.RecordBatch.from_arrays([dealt.column(f.name) if f.name in ("bucket", "chunk", "runs")
+                                          else pa.nulls(len(dealt), f.type) for f in schema], schema=schema)
 
     for batch in batches:
         out = []
@@ -330,30 +331,37 @@ def _count(batches, frequent, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
                     known += times
                     base += times * math.log10(count + 0.1)
             if held > chunk_bytes:
-                yield stored()
+                yield from stored()
                 chunk, packer, packed, sizes, held = row, zlib.compressobj(1), [], [], 0
+                runs, piece, piece_size = RunCounts(), [], 0
             packed.append(packer.compress(line))
             sizes.append(len(line))
             held += len(line)
-            out.append((row, doc_id, len(words) + 1, known, base, rare, rare_times, None, None, None))
+            piece.append(line)
+            piece_size += len(line)
+            if piece_size > PIECE_BYTES:
+                runs.add(piece)
+                piece, piece_size = [], 0
+            out.append((row, doc_id, len(words) + 1, known, base, rare, rare_times, *[None] * 5))
             row += 1
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
     if sizes:
-        yield stored()
+        yield from stored()
 
 
-def _byte_scores(chunks: DataFrame, training: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The byte model's score of every row whose byte stream is in ``chunks`` (``chunk``, ``lines``, ``sizes``)."""
-    spark = chunks.sparkSession
-    n_buckets = BUCKETS_A_CHUNK * max(1, chunks.count())
+def _byte_scores(stored: DataFrame, training: DataFrame, n_buckets: int, chunk_bytes: int) -> DataFrame:
+    """The byte model's score of every document whose byte stream is in a chunk of ``stored``."""
+    spark = stored.sparkSession
+    chunks = stored.filter("lines is not null").select("chunk", "lines", "sizes")
+    asked = stored.filter("bucket is not null").select("bucket", "chunk", "runs", F.lit(None).cast("binary").alias("times"))
     path = fresh_path(spark, "runs")
     training.select("text").mapInArrow(lambda batches: _training_runs(batches, n_buckets, chunk_bytes), DEALT).write.parquet(path)
     learned = spark.read.schema(DEALT).parquet(path)
     short = (learned.select("runs", "times").mapInArrow(_shared_runs, "run long, times long")
              .groupBy("run").agg(F.sum("times").alias("times")).toArrow())
     shared = spark.sparkContext.broadcast(context_counts(short["run"].to_numpy(), short["times"].to_numpy(), [], SHARED))
-    costs = (learned.union(chunks.mapInArrow(lambda batches: _chunk_runs(batches, n_buckets), DEALT)).groupBy("bucket")
+    costs = (learned.union(asked).groupBy("bucket")
              .applyInArrow(lambda rows: _bucket_costs(rows, shared.value), "chunk long, runs binary, costs binary"))
     return chunks.groupBy("chunk").cogroup(costs.groupBy("chunk")).applyInArrow(_chunk_scores, "row long, score double")
 
@@ -377,12 +385,13 @@ def score_documents(docs: DataFrame, training: DataFrame, chunk_bytes: int = CHU
     top = words.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).collect()
     frequent = spark.sparkContext.broadcast({bytes(r.word): r.times for r in top})
 
+    n_buckets = BUCKETS_A_CHUNK * (1 + TOKEN_BYTES * total // chunk_bytes)
     counted = fresh_path(spark, "counted")
     (docs.select("doc_id", "text")
-     .mapInArrow(lambda batches: _count(batches, frequent.value, chunk_bytes), COUNTED).write.parquet(counted))
+     .mapInArrow(lambda batches: _count(batches, frequent.value, n_buckets, chunk_bytes), COUNTED).write.parquet(counted))
     stored = spark.read.schema(COUNTED).parquet(counted)
-    parts = stored.filter("row is not null").drop("chunk", "lines", "sizes")
-    scores = _byte_scores(stored.filter("chunk is not null").select("chunk", "lines", "sizes"), training, chunk_bytes)
+    parts = stored.filter("row is not null").select("row", "doc_id", "n_tokens", "known", "base", "rare", "times")
+    scores = _byte_scores(stored, training, n_buckets, chunk_bytes)
     keyed = words.mapInArrow(_key_words, "rare long, count long")
     rare = (parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select("row", "word.*")
             .join(keyed, "rare", "left")
