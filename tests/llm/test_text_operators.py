@@ -72,20 +72,47 @@ def test_search_equals_scoring_every_document(spark, texts, monkeypatch):
         assert [r.score for r in sorted((r for r in rows if r.query_id == query), key=lambda r: r.rank)] == pytest.approx(best)
 
 
+def _edited(words, edits):
+    """``words`` with so many of them replaced, dropped or added to."""
+    words = list(words)
+    for _ in range(edits):
+        at = draw.randrange(len(words))
+        words[at:at + draw.choice([0, 1, 1])] = draw.choice([[f"new{draw.random()}"], []])
+    return words
+
+
+def _fewest_edits(passage, text):
+    """Plain search for the stretch of ``text`` nearest to ``passage``."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(passage, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (word != other)))
+    return min(row)
+
+
 def test_edited_passages_are_found_and_others_are_not():
-    passages = [(i, word_hashes(" ".join(_words(30)))) for i in range(20)]
-    index = decontamination.PassageIndex(passages)
-    found = 0
-    for n in range(200):
-        item, words = passages[n % 20]
-        words = list(words)
-        for _ in range(n % 7):  # at most six edits, a fifth of the words
-            words[draw.randrange(30)] = draw.getrandbits(60)
-        hits = index.search(np.array([*word_hashes(" ".join(_words(50))), *words, *word_hashes("a b c")], np.uint64))
-        assert {h[0] for h in hits} <= {item}
-        found += bool(hits)
-    assert found >= 190
-    assert index.search(word_hashes(None)) == [] and not decontamination.PassageIndex([]).search(word_hashes("a b c d"))
+    passages = [_words(n) for n in (*range(12, 60, 3), 150)]
+    index = decontamination.PassageIndex([(i, word_hashes(" ".join(p))) for i, p in enumerate(passages)])
+    texts, there = [], []
+    for n in range(400):
+        item = n % len(passages)
+        copy = _edited(passages[item], n % (1 + len(passages[item]) // 5))
+        texts.append(" ".join([*_words(draw.randint(0, 60)), *copy, *_words(draw.randint(0, 60))]))
+        there.append({i for i, p in enumerate(passages) if _fewest_edits(p, texts[-1].split()) <= index.edits[index.ids.index(i)]})
+    found = [{i for i, _, _ in hits} for hits in index.search([*texts, None, ""])]
+    assert found[-2:] == [set(), set()] and all(f <= t for f, t in zip(found, there))
+    assert sum(map(len, found)) >= 0.95 * sum(map(len, there)) > 300
+    assert [{h[0] for h in next(index.search([text]))} for text in texts[:50]] == found[:50]  # whatever lies beside a text
+    assert list(decontamination.PassageIndex([]).search(["a b c d"])) == [[]]
+
+
+def test_found_passages_name_their_place_and_short_ones_match_exactly():
+    long, short = _words(20), ["only", "four", "words", "here"]
+    index = decontamination.PassageIndex([(7, word_hashes(" ".join(long))), (8, word_hashes(" ".join(short))), (9, word_hashes(""))])
+    text = " ".join([*"x" * 9, *short, *"y" * 5, *long[:10], "new", *long[10:], "z"])
+    assert sorted(next(index.search([text]))) == [(7, 1, 18), (8, 0, 9)]
+    assert next(index.search(["only four other words here"])) == []
 
 
 def test_language_model_tells_languages_apart_and_marks_letterless_texts(spark):
