@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickstack.llm import near_duplicates
+from tickstack.llm import components, near_duplicates
 from tickstack.llm.decontamination import drop_leaking
 from tickstack.llm.main_text import main_text, unique_text
 from tickstack.llm.packing import pack_documents
@@ -36,6 +36,19 @@ def test_bitmap_keeps_all_members(spark):
     assert near_duplicates.only_members(docs, ids.limit(0)).count() == 0
 
 
+def test_joins_of_near_duplicates_gather_nothing_in_the_driver(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(components, "_saved", lambda edges, saved=components._saved: (joined.append(edges), saved(edges))[1])
+    rng = random.Random(4)
+    texts = [words(rng, 30) for _ in range(20)]
+    docs = spark.createDataFrame([(i, texts[i % 20] + " more" * (i // 20)) for i in range(40)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs)
+    assert found.filter("kept").count() == 20
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (found, *joined)]
+    assert len(plans) > 4 and any("SortMergeJoin" in p for p in plans)
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_very_many_short_texts_pack_tightly(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "").otherwise("a b c").alias("text"))
     packed = pack_documents(docs.coalesce(1), tokenizer_path("word_bpe_49k.json")).toPandas()
