@@ -15,7 +15,7 @@ from tickstack.llm.language import UNDETERMINED, fit_language_model, identify_la
 from tickstack.llm.near_duplicates import near_duplicates
 from tickstack.llm.packing import pack_documents
 from tickstack.llm.quality import fit_quality, score_quality
-from tickstack.llm.tables import read
+from tickstack.llm.tables import by_shuffle, read
 from tickstack.session import fresh_path
 
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,7 +35,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    kept = by_shuffle(near_duplicates(docs).filter("kept").select("doc_id").distinct())
     return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").select(*DOCUMENT)
 
 

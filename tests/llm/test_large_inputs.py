@@ -1,9 +1,11 @@
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickstack.llm import components, near_duplicates
+from tickstack.llm import components, language, near_duplicates
 from tickstack.llm.decontamination import drop_leaking
 from tickstack.llm.main_text import main_text, unique_text
 from tickstack.llm.packing import pack_documents
@@ -49,6 +51,23 @@ def test_joins_of_near_duplicates_gather_nothing_in_the_driver(spark, monkeypatc
     assert not [p for p in plans if "Broadcast" in p]
 
 
+def test_language_model_takes_little_more_memory_than_its_scores(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(20_000)]
+    weights = np.ones((len(names), 40))
+    tracemalloc.start()
+    scores = language.gram_scores(names, weights, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.table.shape == (8 ** 3 + 2 * 8 ** 2, 40)
+    assert peak < 12 * len(names) * 12 * 8  # a weight per n-gram and language would be 40 times the n-grams
+
+    model = language.fit_language_model(spark.createDataFrame([(1, "the and", "en"), (2, "der und", "de")],
+                                                              "doc_id long, text string, lang string"))
+    assert model.predict("the")[0] == "en" and len(pickle.dumps(model)) < 100_000
+    assert pickle.loads(pickle.dumps(model)).predict("und") == model.predict("und")
+
+
 def test_very_many_short_texts_pack_tightly(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "").otherwise("a b c").alias("text"))
     packed = pack_documents(docs.coalesce(1), tokenizer_path("word_bpe_49k.json")).toPandas()

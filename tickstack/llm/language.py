@@ -10,6 +10,7 @@ score is that language's share after the sums are turned into probabilities.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -51,7 +52,11 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], words: Scores | None, grams: dict[int, Scores]):
         self.languages, self.words, self.grams = languages, words, grams
-        self._forget()
+        self._rows, self._table = {}, None
+
+    def __getstate__(self) -> dict:
+        """Remembered words stay behind; whoever receives the model remembers its own."""
+        return self.__dict__ | {"_rows": {}, "_table": None}
 
     def _forget(self) -> None:
         self._rows = dict(self.words.rows) if self.words else {}
@@ -71,6 +76,8 @@ class LanguageModel:
         # The pattern also finds signs like ½, which are no letters.
         if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNDETERMINED, 0.0
+        if self._table is None:
+            self._forget()
         total = np.zeros(len(self.languages))
         new = [w for w in counts if w not in self._rows]
         if len(self._rows) + len(new) > len(self._table):
@@ -92,38 +99,43 @@ class LanguageModel:
         return self.languages[best], float(share[best] / share.sum())
 
 
+def gram_scores(words: list[str], weights: np.ndarray, size: int) -> Scores:
+    """Scores of the n-grams of ``size`` in padded ``words``; each adds its row of ``weights`` to its n-grams."""
+    place: dict[str, int] = {}
+    at, of = array("q"), array("q")
+    for row, word in enumerate(words):
+        padded = f" {word} "
+        for i in range(len(padded) - size + 1):
+            at.append(place.setdefault(padded[i:i + size], len(place)))
+            of.append(row)
+    # One language at a time: a row of weights per n-gram found would take many times the model's memory.
+    at, of = np.asarray(at), np.asarray(of)
+    counts = [np.bincount(at, own[of], len(place)) for own in weights.T]
+    return Scores.fit(list(place), np.stack(counts, axis=1))
+
+
 def fit_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     About ``rows`` whole rows with a text and a language are drawn by the hash of
-    ``doc_id``, and Spark counts their words; the driver reads those counts, so
-    the size of the sample bounds the model whatever the size of the table.
-    Without usable rows the model knows no language.
+    ``doc_id``, and Spark counts their words; the driver reads those counts as
+    Arrow columns, so the size of the sample bounds the model whatever the size of
+    the table.  Without usable rows the model knows no language.
     """
     usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
     found = (hashed_sample(usable, "doc_id", rows).select("lang", word.alias("word"))
-             .groupBy("word", "lang").count().groupBy("word")
-             .agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang"))
-             .orderBy("word").collect())
-    languages = sorted({lang for r in found for lang in r.by_lang})
-    if not languages:
+             .groupBy("word", "lang").count().orderBy("word").toArrow().combine_chunks())
+    if not found.num_rows:
         return LanguageModel([], None, {})
-    words = [r.word for r in found]
-    counts = np.array([[r.by_lang.get(lang, 0) for lang in languages] for r in found], float)
-    grams = {}
-    for size in GRAMS:
-        place: dict[str, int] = {}
-        at, of = [], []
-        for row, word in enumerate(words):
-            padded = f" {word} "
-            for i in range(len(padded) - size + 1):
-                at.append(place.setdefault(padded[i:i + size], len(place)))
-                of.append(row)
-        gram_counts = np.zeros((len(place), len(languages)))
-        # Damped, so that a frequent word does not own its n-grams.
-        np.add.at(gram_counts, at, np.sqrt(counts)[of])
-        grams[size] = Scores.fit(list(place), gram_counts)
+    by_word, by_lang = (found[c].chunk(0).dictionary_encode() for c in ("word", "lang"))
+    words, unsorted = by_word.dictionary.to_pylist(), by_lang.dictionary.to_pylist()
+    languages = sorted(unsorted)
+    column = np.array([languages.index(lang) for lang in unsorted])
+    counts = np.zeros((len(words), len(languages)))
+    counts[by_word.indices.to_numpy(), column[by_lang.indices.to_numpy()]] = found["count"].to_numpy()
+    # Damped, so that a frequent word does not own its n-grams.
+    grams = {size: gram_scores(words, np.sqrt(counts), size) for size in GRAMS}
     # A word seen once or twice says less than its n-grams do.
     often = np.flatnonzero(counts.sum(axis=1) >= 3)
     known = Scores.fit([words[i] for i in often], counts[often]) if len(often) else Scores({}, counts[:0])
