@@ -26,6 +26,13 @@ def test_feature_table_has_two_shuffles_and_no_python(spark, sf001):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
+def test_feature_windows_stay_short_and_in_date_order(spark, sf001):
+    plan = _plan(features.feature_frame(spark, sf001))
+    rows_back = [int(n) for n in re.findall(r"RowFrame, -(\d+), currentrow", plan)]
+    assert rows_back and max(rows_back) < 10, sorted(set(rows_back))
+    assert not re.search(r"trade_date#\d+ DESC", plan)
+
+
 def test_training_table_reuses_the_symbol_partitioning(spark, sf001):
     from tickstack import operators as ops
     plan = _plan(ops.training_rows(features.feature_frame(spark, sf001)))
