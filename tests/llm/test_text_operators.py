@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickstack.llm import decontamination, language, language_model, near_duplicates, quality, search, urls
@@ -277,3 +278,18 @@ def test_equal_texts_in_different_shards_tie(spark):
     docs = spark.createDataFrame(rows, DOC).repartitionByRange(5, "doc_id")
     found = search.top_documents(docs, docs.filter("doc_id = 0"), k=4).orderBy("rank").collect()
     assert [r.doc_id for r in found] == [0, 37, 74, 111] and len({r.score for r in found}) == 1
+
+
+def test_search_scores_many_queries_together(monkeypatch):
+    texts = [" ".join(_words(40)) for _ in range(300)]
+    shards = next(search._index([pa.RecordBatch.from_pydict({"doc_id": range(300), "text": texts})]))
+    words = [np.unique(word_hashes(text)) for text in texts[:200]]
+    distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+    queries = search.Queries(np.arange(200), places, np.append(0, np.cumsum([len(w) for w in words])), distinct,
+                             np.linspace(1, 2, len(distinct)), 40.0, 5)
+    assert list(search.Shard(shards.to_pylist()[0], queries).batches()) == [(0, 128), (128, 200)]
+    together = next(search._search([shards], queries))
+    monkeypatch.setattr(search, "HELD", 1)
+    monkeypatch.setattr(search, "COMMON", 1 / 4)
+    assert len(list(search.Shard(shards.to_pylist()[0], queries).batches())) == 200
+    assert next(search._search([shards], queries)) == together and together.num_rows == 1000
